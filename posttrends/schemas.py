@@ -65,3 +65,24 @@ STOP_WORDS_SCHEMA = T.StructType([
 
 POST_COLUMNS = ["user_id", "username", "text", "hour", "timestamp_ms"]
 HASHTAG_COLUMNS = ["hashtag", "hour", "timestamp_ms"]
+
+# Tables written by the ingest jobs: the stored columns plus the source line.
+INGESTED_POSTS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType())] + list(POSTS_SCHEMA.fields)
+)
+INGESTED_HASHTAGS_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("hashtag", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("timestamp_ms", T.LongType()),
+])
+DEDUP_POSTS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("id_str", T.StringType())] + list(POSTS_SCHEMA.fields)
+)
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("batch_file", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
