@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from posttrends.operators.ingest import admitted, raw_best_text, to_hashtags
 from posttrends.operators.ranking import top_k_per
-from posttrends.session import work_dir
+from posttrends.session import ensure_checkpoint_dir
 
 # A mention: '@' not preceded by an ASCII word character, then a run of them.
 MENTION_HANDLE = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     changes; each round is a join and an aggregation, never a collect.
     """
     spark = nodes.sparkSession
-    work_dir(spark, "components")  # makes sure a shared checkpoint folder is set
+    ensure_checkpoint_dir(spark)
     und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = und.checkpoint(eager=True)
     labels = nodes.select("v", F.col("v").alias("c")).checkpoint(eager=True)
@@ -120,7 +120,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     else stays distributed.
     """
     spark = edges.sparkSession
-    work_dir(spark, "pagerank")  # makes sure a shared checkpoint folder is set
+    ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
             .checkpoint(eager=True))

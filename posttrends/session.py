@@ -61,6 +61,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the session's shared checkpoint folder, setting a local one in local mode."""
+    return _checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, not yet existing folder for one run of job ``name``.
 
