@@ -3,6 +3,7 @@
 A landing folder holds Parquet files of feed lines (line_id, landed_at,
 batch_file, value), one file per landed batch. The stream reader takes
 files oldest first, a bounded number per trigger, with the declared schema.
+Files may sit directly in the folder or in sub-folders (one per batch).
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from posttrends.schemas import FEED_LINE_SCHEMA
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_LINE_SCHEMA).parquet(path)
+    return spark.read.schema(FEED_LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def stream_landed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("latestFirst", "false")
+    reader = (spark.readStream.schema(FEED_LINE_SCHEMA).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
