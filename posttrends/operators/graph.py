@@ -14,9 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posttrends.operators.ingest import admitted, raw_best_text, to_hashtags
+from posttrends.operators.ingest import admitted, message_time, raw_best_text, to_hashtags
 from posttrends.operators.ranking import top_k_per
-from posttrends.session import ensure_checkpoint_dir
+from posttrends.session import CAPTURE_START_MS, ensure_checkpoint_dir
 
 # A mention: '@' not preceded by an ASCII word character, then a run of them.
 MENTION_HANDLE = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
@@ -103,6 +103,19 @@ def mention_edges(parsed: DataFrame) -> DataFrame:
             .groupBy("user_id", F.lower("h").alias("handle")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def top_mentions_hourly(parsed: DataFrame, k: int = 15, hours: int = 24,
+                        origin_ms: int = CAPTURE_START_MS) -> DataFrame:
+    """The k most mentioned handles (lower-cased) in each event hour 0..hours-1.
+
+    Mentions are taken from the raw best text, which cleaning strips of
+    them, so this is the only hourly view of who is being talked about.
+    """
+    rows = message_time(admitted(parsed), origin_ms).where(F.col("hour").between(0, hours - 1))
+    handles = rows.select("hour", F.explode(F.regexp_extract_all(raw_best_text(), F.lit(MENTION_HANDLE), 1)).alias("h"))
+    counts = handles.groupBy("hour", F.lower("h").alias("handle")).agg(F.count(F.lit(1)).alias("n"))
+    return top_k_per(counts, "hour", [F.col("n").desc(), F.col("handle").asc()], k).select("hour", "rank", "handle", "n")
+
+
 def mention_graph(parsed: DataFrame) -> DataFrame:
     """Weighted edges (src, dst, w): lower-cased author name -> handle."""
     rows = admitted(parsed).select(F.lower(F.col("msg.user.screen_name")).alias("src"),

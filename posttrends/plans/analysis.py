@@ -204,3 +204,8 @@ def mention_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's three most used tags from the raw feed."""
     return G.author_top_hashtags(parse_feed(read_feed_lines(spark, tables_dir)))
+
+
+def top_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 15 mentioned handles in each event hour 0-23 of the raw feed."""
+    return G.top_mentions_hourly(parse_feed(read_feed_lines(spark, tables_dir)))
