@@ -23,12 +23,19 @@ _ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
-    """Add ``msg`` (the parsed message) and ``reason`` (null when admitted)."""
+    """Add ``msg`` (the parsed message) and ``reason`` (null when admitted).
+
+    The message is produced by a one-element generator: filters on its
+    fields cannot be pushed beneath a generator, so each line is parsed
+    exactly once. A plain projection would let the optimizer copy the
+    ``from_json`` call into every pushed-down filter term.
+    """
     msg = F.from_json(
         F.col("value"), MESSAGE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
-    return lines.withColumn("msg", msg).withColumn("reason", rejection_reason(F.col("msg"), F.col("value")))
+    parsed = lines.select("*", F.explode(F.array(msg)).alias("msg"))
+    return parsed.withColumn("reason", rejection_reason(F.col("msg"), F.col("value")))
 
 
 def rejection_reason(msg: Column, value: Column) -> Column:
