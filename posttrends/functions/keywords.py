@@ -52,8 +52,22 @@ def load_rules(rules: DataFrame) -> list[KeywordRule]:
     return sorted(out, key=lambda r: r.priority)
 
 
-def _lower(text: Column | str) -> Column:
-    return F.lower(F.col(text) if isinstance(text, str) else text)
+LOWER_TEXT = "_text_lower"
+
+
+def _lower(text: Column | str, lowered: bool = False) -> Column:
+    c = F.col(text) if isinstance(text, str) else text
+    return c if lowered else F.lower(c)
+
+
+def with_lower_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add the lower-cased text as ``_text_lower``, computed once per row.
+
+    It comes from a one-element generator, so a filter on it is not pushed
+    below and rewritten with one ``lower`` call per needle. Match on it with
+    ``lowered=True``.
+    """
+    return df.select("*", F.explode(F.array(F.lower(F.col(text)))).alias(LOWER_TEXT))
 
 
 def mentions(lowered: Column, needle: str) -> Column:
@@ -61,9 +75,9 @@ def mentions(lowered: Column, needle: str) -> Column:
     return lowered.contains(F.lit(needle))
 
 
-def keyword_label(text: Column | str, rules: list[KeywordRule]) -> Column:
+def keyword_label(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
     """Label of the first matching counted rule, or null."""
-    lowered = _lower(text)
+    lowered = _lower(text, lowered)
     expr = None
     for rule in sorted((r for r in rules if r.counted), key=lambda r: r.priority):
         cond = mentions(lowered, rule.needle)
@@ -71,9 +85,9 @@ def keyword_label(text: Column | str, rules: list[KeywordRule]) -> Column:
     return F.lit(None).cast("string") if expr is None else expr
 
 
-def matches_extract(text: Column | str, rules: list[KeywordRule]) -> Column:
+def matches_extract(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
     """True when any extracted rule matches; false for null text."""
-    lowered = _lower(text)
+    lowered = _lower(text, lowered)
     conds = [mentions(lowered, r.needle) for r in rules if r.extracted]
     if not conds:
         return F.lit(False)
@@ -83,9 +97,9 @@ def matches_extract(text: Column | str, rules: list[KeywordRule]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def matched_priorities(text: Column | str, rules: list[KeywordRule]) -> Column:
+def matched_priorities(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
     """Array of the priorities of every rule whose needle the text contains."""
-    lowered = _lower(text)
+    lowered = _lower(text, lowered)
     items = [F.when(mentions(lowered, r.needle), F.lit(r.priority)) for r in rules]
     if not items:
         return F.array().cast("array<int>")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import event_hour
-from posttrends.functions.keywords import KeywordRule, keyword_label, matches_extract
+from posttrends.functions.keywords import LOWER_TEXT, KeywordRule, keyword_label, matches_extract, with_lower_text
 from posttrends.functions.text import char_length
 from posttrends.operators.ranking import by_count, top_k
 from posttrends.operators.reports import REPORT_HOURS, in_report_period
@@ -125,7 +125,8 @@ def keyword_texts_distinct(posts: DataFrame, rules: list[KeywordRule]) -> DataFr
     Aggregating per (text, author) first keeps the author count exact
     without collecting author sets for texts posted by many accounts.
     """
-    hits = posts.where(matches_extract(F.col("text"), rules))
+    lowered = with_lower_text(posts.select("text", "user_id", "hour"))
+    hits = lowered.where(matches_extract(F.col(LOWER_TEXT), rules, lowered=True))
     per = hits.groupBy("text", "user_id").agg(F.count(F.lit(1)).alias("n"), F.min("hour").alias("h"))
     return per.groupBy("text").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("authors"),
                                    F.min("h").alias("first_hour"))

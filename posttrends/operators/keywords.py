@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posttrends.functions.keywords import KeywordRule, keyword_label, matched_priorities
+from posttrends.functions.keywords import LOWER_TEXT, KeywordRule, keyword_label, matched_priorities, with_lower_text
 
 
 def _rules_frame(posts: DataFrame, rules: list[KeywordRule]) -> DataFrame:
@@ -47,8 +47,8 @@ def keyword_rule_overlap(posts: DataFrame, rules: list[KeywordRule]) -> DataFram
     Pairs are formed inside a post among the rules it matches (at most the
     rule count), never across posts.
     """
-    hit = matched_priorities(F.col("text"), rules)
-    per_post = posts.select(F.array_sort(hit).alias("hit")).where(F.size("hit") >= 2)
+    hit = matched_priorities(F.col(LOWER_TEXT), rules, lowered=True)
+    per_post = with_lower_text(posts.select("text")).select(F.array_sort(hit).alias("hit")).where(F.size("hit") >= 2)
     n = F.size("hit")
     pairs = per_post.select(F.explode(F.flatten(F.transform(
         F.sequence(F.lit(0), n - 2),

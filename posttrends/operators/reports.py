@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import blocks_of, within_horizon
-from posttrends.functions.keywords import KeywordRule, matches_extract
+from posttrends.functions.keywords import LOWER_TEXT, KeywordRule, matches_extract, with_lower_text
 from posttrends.operators.counts import (
     hashtag_counts,
     label_counts,
@@ -102,7 +102,8 @@ def keyword_texts(posts: DataFrame, rules: list[KeywordRule], by: str | None = "
     also matches.
     """
     rows = posts if by is None else in_report_period(posts, hours)
-    rows = rows.where(matches_extract(F.col("text"), rules))
+    rows = with_lower_text(rows.select("text") if by is None else rows.select(by, "text"))
+    rows = rows.where(matches_extract(F.col(LOWER_TEXT), rules, lowered=True))
     return rows.select("text") if by is None else rows.select(by, "text")
 
 
