@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected results of some jobs, stated as DuckDB SQL.
 
 Each ``sql/<job>.sql`` file answers the same question as the job of that
 name, over views named after the stored tables. They are used to check
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL for every job that has one."""
     out = {}
     for entry in resources.files("posttrends.plans").joinpath("sql").iterdir():

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with expected results stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -44,4 +44,4 @@ def same_rows(a: list[tuple], b: list[tuple], digits: int = 6) -> tuple[bool, st
         return True, ""
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
-    return False, f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only reference: {only_b}"
+    return False, f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only expected: {only_b}"

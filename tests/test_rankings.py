@@ -1,5 +1,8 @@
 """Tie breaks, whole-capture leaders and plan shape of the rankings."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from posttrends.operators import reports as R
@@ -25,8 +28,11 @@ def test_sixteenth_everywhere_can_lead_total(spark):
     assert R.top_hashtags_total(df).where(F.col("rank") == 1).first().hashtag == "steady"
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def test_hourly_ranking_limits_before_shuffle(spark, small_dir):
@@ -48,8 +54,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     from posttrends.sources.tables import read_posts
 
     df = R.top_users_hourly(read_posts(spark, small_dir))
-    formatted = df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    formatted = _plan(df, "formatted")
     read_schema = [line for line in formatted.splitlines() if line.startswith("ReadSchema")]
     assert read_schema and all("text" not in line for line in read_schema)
     assert any("PushedFilters" in line and "hour" in line for line in formatted.splitlines())
