@@ -11,6 +11,8 @@ folder already exists.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from posttrends.session import local_path, work_dir
 from posttrends.sources.csv import write_report
 from posttrends.sources.tables import keyword_rules, read_hashtags, read_posts, stop_words
 
+PARALLEL_WRITES = 4
+
 SUITE_REPORTS = (
     "top_hashtags_hourly", "top_users_hourly", "keyword_counts_hourly", "keyword_texts_hourly",
     "top_words_hourly", "top_users_block", "keyword_texts_total", "keyword_counts_total",
@@ -100,12 +104,19 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         .write.mode("errorifexists").partitionBy("dimension").parquet(store_path)
     store = spark.read.schema(STORE_SCHEMA).parquet(store_path)
 
-    summaries = []
+    built = {}
     for name, (df, by) in suite_reports(posts, store, rules).items():
         bounded = name not in ("keyword_texts_hourly", "keyword_texts_total")
-        if bounded:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        write_report(df, targets[name], by=by)
+        built[name] = (df.persist(StorageLevel.MEMORY_AND_DISK) if bounded else df, by)
+
+    # The reports are independent jobs; submitting them from a few threads
+    # lets the scheduler overlap their small stages.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for f in [pool.submit(write_report, df, targets[name], by) for name, (df, by) in built.items()]:
+            f.result()
+
+    summaries = []
+    for name, (df, by) in built.items():
         bucket = F.col(by).cast("int") if by else F.lit(None).cast("int")
         total = F.sum("n").cast("bigint") if "n" in df.columns else F.lit(None).cast("bigint")
         summaries.append(df.groupBy(bucket.alias("bucket"))

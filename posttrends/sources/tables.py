@@ -27,9 +27,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A table stored as a few large row groups would otherwise be parsed and
+    exploded by a few tasks while the other cores idle. A large table has
+    far more splits than cores, so it is left exactly as scanned (no
+    shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
