@@ -37,6 +37,12 @@ def blocks_of(hour: Column | str, size: int = 12, blocks: int = 2, inclusive_end
     return F.filter(arr, lambda b: b.isNotNull() & (b >= 0) & (b < blocks))
 
 
+def in_hour(hour: Column | str, h: int) -> Column:
+    """One stored hour bucket."""
+    c = F.col(hour) if isinstance(hour, str) else hour
+    return c == F.lit(h)
+
+
 def in_hours(hour: Column | str, lo: int, hi: int) -> Column:
     """Both ends included."""
     h = F.col(hour) if isinstance(hour, str) else hour

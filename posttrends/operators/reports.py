@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import blocks_of, within_horizon
@@ -138,8 +138,13 @@ def chart_series_users(posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", F.col("username").alias("label"), F.col("n").alias("value"))
 
 
-def chart_series_hashtags(hashtags: DataFrame, k: int = 10) -> DataFrame:
-    ranked = top_k(hashtag_counts(hashtags, by=None), by_count("hashtag"), k)
+def chart_series_hashtags(hashtags: DataFrame, k: int = 10, keep: Column | None = None) -> DataFrame:
+    """The k most used tags as chart rows; ``keep`` optionally filters tags
+    (on column ``hashtag``) before ranking, e.g. to leave out a script."""
+    counts = hashtag_counts(hashtags, by=None)
+    if keep is not None:
+        counts = counts.where(keep)
+    ranked = top_k(counts, by_count("hashtag"), k)
     return ranked.select("rank", F.col("hashtag").alias("label"), F.col("n").alias("value"))
 
 

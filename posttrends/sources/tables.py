@@ -110,3 +110,19 @@ def write_partitioned(df: DataFrame, path: str, by: str = "hour", mode: str = "a
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
+
+
+TABLE_READERS = {
+    "feed_lines": read_feed_lines,
+    "posts": read_posts,
+    "hashtags": read_hashtags,
+    "keyword_rules": read_keyword_rules,
+    "stop_words": read_stop_words,
+}
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = ("posts", "hashtags")) -> None:
+    """Register stored tables as temporary views, so reports can also be
+    written in SQL, e.g. ``spark.sql("... WHERE hour = :h", args={"h": 3})``."""
+    for name in names:
+        TABLE_READERS[name](spark, tables_dir).createOrReplaceTempView(name)

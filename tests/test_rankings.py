@@ -69,3 +69,20 @@ def test_block_counts_exceed_disjoint_by_boundary_hours(spark, small_dir):
     disjoint = user_counts(R.with_block(posts, inclusive_end=False), by="block").agg(F.sum("n")).first()[0]
     boundary = posts.where(F.col("hour").isin(12, 24)).count()
     assert inclusive - disjoint == boundary
+
+
+def test_sql_over_registered_views(spark, small_dir):
+    from posttrends.sources.tables import register_views
+
+    register_views(spark, small_dir)
+    got = spark.sql("SELECT hashtag, count(*) AS n FROM hashtags WHERE hour = :h GROUP BY hashtag "
+                    "ORDER BY n DESC, hashtag LIMIT 15", args={"h": 3}).collect()
+    want = R.top_hashtags_hourly(spark.table("hashtags")).where(F.col("hour") == 3).orderBy("rank").collect()
+    assert [(r.hashtag, r.n) for r in got] == [(r.hashtag, r.n) for r in want]
+
+
+def test_chart_keep_filter(spark):
+    rows = [("あ", 0, 0)] * 5 + [("b", 0, 0)] * 3 + [("c", 0, 0)]
+    df = spark.createDataFrame(rows, HASHTAGS_SCHEMA)
+    got = R.chart_series_hashtags(df, keep=F.col("hashtag").rlike("^[a-z]+$")).orderBy("rank").collect()
+    assert [(r.rank, r.label, r.value) for r in got] == [(1, "b", 3), (2, "c", 1)]
