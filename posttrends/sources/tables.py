@@ -41,9 +41,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, spread_splits: bool = True) -> DataFrame:
     df = spark.read.parquet(path)
-    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df) if spread_splits else df
 
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +60,11 @@ def read_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, table_path(tables_dir, "keyword_rules"), KEYWORD_RULES_SCHEMA)
+    return _read(spark, table_path(tables_dir, "keyword_rules"), KEYWORD_RULES_SCHEMA, spread_splits=False)
 
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, table_path(tables_dir, "stop_words"), STOP_WORDS_SCHEMA)
+    return _read(spark, table_path(tables_dir, "stop_words"), STOP_WORDS_SCHEMA, spread_splits=False)
 
 
 def keyword_rules(spark: SparkSession, tables_dir: str) -> list[KeywordRule]:
