@@ -5,7 +5,6 @@ plus graph views over the raw feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posttrends.operators import activity as A

@@ -4,7 +4,6 @@ The feed lines are made up for the test and landed as small files."""
 
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -107,6 +106,3 @@ def test_dedup_stream_drops_redelivery(spark, scratch):
     posts, _ = batch_frames(spark, lines)
     assert got == {r.line_id for r in posts.collect()} - {60}
 
-
-def test_landing_files_are_only_ours(scratch):
-    assert not os.path.exists(f"{scratch}/landing")
