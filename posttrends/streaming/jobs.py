@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,11 +94,51 @@ def start_live_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str, avai
     return _trigger(writer, available_now, interval).start()
 
 
+def _latest(log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    latest = F.max(F.struct(F.col("batch_id"), F.col(value).alias("v")))
+    return log.groupBy(*keys).agg(latest["v"].alias(value), F.max("batch_id").alias("batch_id"))
+
+
+def _snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{out_dir}_snapshots")
+    except AnalysisException:
+        return None
+
+
 def current_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str = "n") -> DataFrame:
-    """The latest value of every key in a changelog folder."""
+    """The latest value of every key in a changelog folder.
+
+    When snapshots exist, only the newest snapshot and the batches after it
+    are read (the batch filter prunes the older batch folders), so the cost
+    does not grow with the age of the stream.
+    """
     log = spark.read.parquet(out_dir)
-    latest = F.max(F.struct(F.col("batch_id"), F.col(value).alias("v")))
-    return log.groupBy(*keys).agg(latest["v"].alias(value))
+    snaps = _snapshots(spark, out_dir)
+    if snaps is not None:
+        upto = snaps.agg(F.max("upto")).first()[0]
+        base = snaps.where(F.col("upto") == upto).select(*keys, value, F.col("upto").alias("batch_id"))
+        log = log.where(F.col("batch_id") > upto).select(*keys, value, "batch_id").unionByName(base)
+    return _latest(log, keys, value).select(*keys, value)
+
+
+def snapshot_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str = "n") -> int | None:
+    """Fold the changelog into a new snapshot ``<out_dir>_snapshots/upto=N``.
+
+    N is the newest committed batch; later readers start from it. Returns N,
+    or None when there is nothing to fold. Safe to run while the stream is
+    running: it reads only committed batch folders up to N.
+    """
+    log = spark.read.parquet(out_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    snaps = _snapshots(spark, out_dir)
+    if snaps is not None and snaps.agg(F.max("upto")).first()[0] == upto:
+        return upto
+    current = current_counts(spark, out_dir, keys, value)
+    current.write.mode("overwrite").parquet(f"{out_dir}_snapshots/upto={upto}")
+    return upto
 
 
 def hashtag_counts_stream(spark: SparkSession, landing: str, origin_ms: int = CAPTURE_START_MS,

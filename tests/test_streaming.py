@@ -106,3 +106,18 @@ def test_dedup_stream_drops_redelivery(spark, scratch):
     posts, _ = batch_frames(spark, lines)
     assert got == {r.line_id for r in posts.collect()} - {60}
 
+
+
+def test_snapshot_keeps_current_counts(spark, scratch):
+    lines = make_lines()
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/tags", f"{scratch}/ckpt"
+    land(spark, landing, lines, ["b0", "b1", "b2"])
+    S.wait_all([S.start_live_counts(S.hashtag_counts_stream(spark, landing), out, ckpt)])
+    assert S.snapshot_counts(spark, out, ["hour", "hashtag"]) is not None
+    land(spark, landing, lines, ["b3", "b4", "b5"])
+    S.wait_all([S.start_live_counts(S.hashtag_counts_stream(spark, landing), out, ckpt)])
+    _, tags = batch_frames(spark, lines)
+    want = rows(tags.groupBy("hour", "hashtag").count(), ["hour", "hashtag", "count"])
+    assert rows(S.current_counts(spark, out, ["hour", "hashtag"]), ["hour", "hashtag", "n"]) == want
+    S.snapshot_counts(spark, out, ["hour", "hashtag"])
+    assert rows(S.current_counts(spark, out, ["hour", "hashtag"]), ["hour", "hashtag", "n"]) == want
