@@ -35,10 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     far more splits than cores, so it is left exactly as scanned (no
     shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients): keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _read(spark: SparkSession, path: str, schema, spread_splits: bool = True) -> DataFrame:
