@@ -20,6 +20,8 @@ REASONS = ("broken_json", "not_a_post", "no_author", "no_time", "bad_time", "no_
 
 # One JSON object and nothing else around it but JSON whitespace.
 _ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+# A closing brace followed by an opening one: where two objects could be joined.
+_OBJECT_JOIN = r"\}[ \t\n\r]*\{"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -42,7 +44,12 @@ def rejection_reason(msg: Column, value: Column) -> Column:
     """First failed admission test, or null for an admitted post message."""
     user = msg["user"]
     ts = msg["timestamp_ms"]
-    broken = msg.isNull() | msg[CORRUPT_COLUMN].isNotNull() | ~value.rlike(_ONE_OBJECT)
+    # from_json stops after the first complete object. Where a second one may
+    # follow (a "}" then "{"), the value is parsed again inside brackets,
+    # where two objects without a comma are a syntax error.
+    as_list = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    second_object = value.rlike(_OBJECT_JOIN) & as_list.isNull()
+    broken = msg.isNull() | msg[CORRUPT_COLUMN].isNotNull() | ~value.rlike(_ONE_OBJECT) | second_object
     return (
         F.when(broken, F.lit("broken_json"))
         .when(msg["delete"].isNotNull() | msg["limit"].isNotNull(), F.lit("not_a_post"))

@@ -39,6 +39,7 @@ LINES = [
     ('{"limit":{"track":4}}', 0, 0, 0, 0, "not_a_post"),
     ('[1, 2]', 0, 0, 0, 0, "broken_json"),
     (msg() + " trailing", 0, 0, 0, 0, "broken_json"),
+    (msg() + msg(), 0, 0, 0, 0, "broken_json"),
     (msg(text="braces }{ inside"), 1, 0, 0, 0, None),
     (json.dumps({"id_str": "2", "timestamp_ms": T0, "user": {"id_str": "8", "screen_name": "n"}, "text": "num"}),
      1, 0, 0, 0, None),
