@@ -95,3 +95,17 @@ def test_posts_csv_round_trip_keeps_spaces(spark, scratch):
          ("4", "d", 'q"uo\\te\t', 3, 4)], key=lambda r: (r[0], r[3]))
     write_posts_csv(df, path)
     assert read_posts_csv(spark, path).count() == 2 * len(rows)
+
+
+def test_report_sink_refuses_existing_folder(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from posttrends.sources.csv import write_report
+
+    df = spark.createDataFrame([(0, "a", 1), (1, "b", 2)], "hour int, hashtag string, n long")
+    write_report(df, f"{scratch}/r", by="hour")
+    back = spark.read.schema("hashtag string, n long, hour int").csv(f"{scratch}/r")
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1, 0), ("b", 2, 1)]
+    with pytest.raises(AnalysisException):
+        write_report(df, f"{scratch}/r", by="hour")
