@@ -86,6 +86,15 @@ def _index_keys(fingerprint: Column, max_distance: int) -> Column:
     return F.array(*keys)
 
 
+def _first_shared_place(difference: Column, max_distance: int) -> Column:
+    """Of all index keys that a pair shares, the place of the first, so that it is reported once."""
+    place = F.lit(None).cast("int")
+    for first, width in reversed(_segments(max_distance)):
+        within = difference.bitwiseAND(F.lit(((1 << width) - 1) << first if first + width < 64 else -(1 << first)))
+        place = (F.when(within == 0, first).when(F.bit_count(within) == 1, F.bit_count(within - 1)).otherwise(place))
+    return place
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints, a < b, that differ in at most ``max_distance`` bits.
 
@@ -94,7 +103,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     index = fingerprints.select(F.col("simhash").alias("a"), F.explode(_index_keys(F.col("simhash"), max_distance)).alias("k"))
     index = index.select("a", "k.place", "k.rest")
     other = index.withColumnRenamed("a", "b")
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.bit_count(difference) <= max_distance) & (index.place == _first_shared_place(difference, max_distance))
     return index.join(other, (index.place == other.place) & (index.rest == other.rest)
                       & (F.col("a") < F.col("b")) & near).select("a", "b")
 
