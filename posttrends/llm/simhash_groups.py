@@ -101,12 +101,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     ``fingerprints`` has one row per distinct value in column ``simhash``.
     """
     index = fingerprints.select(F.col("simhash").alias("a"), F.explode(_index_keys(F.col("simhash"), max_distance)).alias("k"))
-    index = index.select("a", "k.place", "k.rest")
-    other = index.withColumnRenamed("a", "b")
+    one = index.select("a", "k.place", "k.rest")
+    other = index.select(F.col("a").alias("b"), F.col("k.place").alias("other_place"), F.col("k.rest").alias("other_rest"))
     difference = F.col("a").bitwiseXOR(F.col("b"))
-    near = (F.bit_count(difference) <= max_distance) & (index.place == _first_shared_place(difference, max_distance))
-    return index.join(other, (index.place == other.place) & (index.rest == other.rest)
-                      & (F.col("a") < F.col("b")) & near).select("a", "b")
+    near = (F.bit_count(difference) <= max_distance) & (F.col("place") == _first_shared_place(difference, max_distance))
+    meets = (F.col("place") == F.col("other_place")) & (F.col("rest") == F.col("other_rest"))
+    return one.join(other, meets & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
