@@ -39,7 +39,11 @@ BUCKETS = 128
 COMMON_PAIRS_PER_BUCKET = 1024
 
 _PAIR_TABLE = "bucket int, pairs binary, counts binary"
-_LOOKUPS = "bucket int, asks boolean, pairs binary, counts binary, places binary, doc_ids binary, sums binary"
+_LOOKUPS = """bucket int, share int, asks boolean, home long, pairs binary, counts binary, places binary,
+doc_ids binary, sums binary"""
+_ANSWERS = "home long, doc_ids binary, sums binary"
+# A bucket's lookups are dealt to more tasks, each with its own copy of the table row, beyond about so many tokens.
+_TOKENS_PER_LOOKUP_TASK = 1 << 28
 _SLICE_BYTES = 8 << 20
 _HELD_BACK = 1 << 20
 
@@ -273,85 +277,96 @@ def _look_up(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return table[place] == pairs, place
 
 
+def _batch(schema: str, *values: object) -> pa.RecordBatch:
+    """A batch of one row with the columns of ``schema``; arrays are stored as their bytes."""
+    types = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+    columns = [field.split() for field in schema.split(",")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v.tobytes() if isinstance(v, np.ndarray) else v], types[kind])
+         for v, (_, kind) in zip(values, columns, strict=True)], names=[name for name, _ in columns])
+
+
 def _pair_scores(docs: DataFrame, pair_table: DataFrame, vocabulary: Vocabulary, model: PairModel) -> DataFrame:
     """Parts of each document's sums: tokens, and over its frequent words known ones, base and score.
 
     Every pair is first scored as if unseen. Common pairs are put right at
     once; the others travel to their bucket of the pair table, which sends
-    back what seen pairs score above that.
+    back what seen pairs score above that. Questions and answers travel in
+    blocks, one per slice of documents and bucket.
     """
     base = np.log10(vocabulary.counts + 1)
     base[RARE] = 0.0
+    shares = -(-(vocabulary.tokens + 1) // (BUCKETS * _TOKENS_PER_LOOKUP_TASK))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(bucket: int, pairs: np.ndarray, places: np.ndarray, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-            values = [a.astype(t).tobytes() for a, t in ((pairs, "<u4"), (places, "<u4"), (ids, "<i8"), (sums, "<f8"))]
-            columns = [pa.array([v], pa.binary()) for v in values]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), pa.array([True]), columns[0], pa.array([None], pa.binary()), *columns[1:]],
-                names=["bucket", "asks", "pairs", "counts", "places", "doc_ids", "sums"])
-
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8")
             for first, texts in _slices(text_bytes(batch.column("text"))):
                 codes = [vocabulary.codes(text) for text in texts]
                 pairs = np.concatenate([c[:-1] << 16 | c[1:] for c in codes])
                 sizes = np.array([len(c) - 1 for c in codes])
                 place, own = np.repeat(np.arange(len(codes)), sizes), ids[first:first + len(codes)]
-                word = pairs & 0xFFFF
+                home, word = int(own[0]), pairs & 0xFFFF
                 known = (word != RARE) & (vocabulary.counts[word] > 0)
                 hit, at = _look_up(model.common, pairs)
                 logs = model.unseen(pairs)
                 logs[hit] = model.common_logs[at[hit]]
                 sums = np.stack([sizes, *(np.bincount(place, v, len(codes)) for v in (known, base[word], logs))])
-                nothing = np.zeros(0)
-                yield row(int(own[0]) % BUCKETS, nothing, nothing, own, sums)
+                yield _batch(_LOOKUPS, home % BUCKETS, home % shares, True, home, None, None, None, own, sums.astype("<f8"))
                 pairs, place = pairs[~hit], place[~hit]
                 for bucket, at in _by_bucket(pairs):
                     present, places = np.unique(place[at], return_inverse=True)
-                    yield row(bucket, pairs[at], places, own[present], nothing)
+                    yield _batch(_LOOKUPS, bucket, home % shares, True, home, pairs[at].astype("<u4"), None,
+                                 places.astype("<u4"), own[present], None)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(ids: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(s, pa.float64()) for s in sums)],
-                                              names=["doc_id", "n_tokens", "n_known", "base", "score"])
-
-        def gain_rows(ids: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
-            nothing = np.zeros(len(ids))
-            return rows(ids, nothing, nothing, nothing, gain)
-
-        table, logs, bucket, gains, held = np.zeros(0, np.uint32), np.zeros(0), None, [], 0
+        table, logs, task = np.zeros(0, np.uint32), np.zeros(0), None
         for batch in batches:
             for row in batch.to_pylist():
-                if row["bucket"] != bucket:
-                    table, bucket = np.zeros(0, np.uint32), row["bucket"]
+                if (row["bucket"], row["share"]) != task:
+                    table, task = np.zeros(0, np.uint32), (row["bucket"], row["share"])
                 if not row["asks"]:
                     table, counts = _read_pairs(row)
                     logs = model.seen(table, counts) - model.unseen(table)
-                    continue
-                ids, sums = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["sums"], "<f8")
-                if len(sums):
-                    yield rows(ids, *sums.reshape(4, -1))
-                    continue
-                hit, at = _look_up(table, np.frombuffer(row["pairs"], "<u4"))
-                places = np.frombuffer(row["places"], "<u4")[hit]
-                gains.append((ids, np.bincount(places, logs[at[hit]], len(ids))))
-                held += len(ids)
-                if held > _HELD_BACK:
-                    gains = [_add_up(gains)]
-                    held = len(gains[0][0])
-                    if held > _HELD_BACK // 2:
-                        yield gain_rows(*gains[0])
-                        gains, held = [], 0
-        if gains:
-            yield gain_rows(*_add_up(gains))
-
-    empty = F.lit(None).cast("binary")
-    known = pair_table.select("bucket", F.lit(False).alias("asks"), "pairs", "counts", empty.alias("places"),
-                              empty.alias("doc_ids"), empty.alias("sums"))
+                elif row["sums"] is not None:
+                    yield _batch(_ANSWERS, row["home"], row["doc_ids"], row["sums"])
+                else:
+                    hit, at = _look_up(table, np.frombuffer(row["pairs"], "<u4"))
+                    places, ids = np.frombuffer(row["places"], "<u4")[hit], np.frombuffer(row["doc_ids"], "<i8")
+                    present, places = np.unique(places, return_inverse=True)
+                    gains = np.bincount(places, logs[at[hit]], len(present))
+                    if len(present):
+                        yield _batch(_ANSWERS, row["home"], ids[present], gains)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(answers: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            order = np.argsort(ids := np.concatenate([i for i, _ in answers]), kind="stable")
+            first = np.flatnonzero(np.concatenate([[True], np.diff(ids[order]) != 0]))
+            sums = np.add.reduceat(np.concatenate([s for _, s in answers], axis=1)[:, order], first, axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(ids[order][first]), *map(pa.array, sums)],
+                                              names=["doc_id", "n_tokens", "n_known", "base", "score"])
+
+        home, answers = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["home"] != home and answers:
+                    yield rows(answers)
+                    answers = []
+                home, ids = row["home"], np.frombuffer(row["doc_ids"], "<i8")
+                sums = np.frombuffer(row["sums"], "<f8").reshape(-1, len(ids))
+                answers.append((ids, sums if len(sums) == 4 else np.concatenate([np.zeros((3, len(ids))), sums])))
+        if answers:
+            yield rows(answers)
+
+    absent = F.lit(None).cast("binary")
+    known = pair_table.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.lit(False).alias("asks"),
+        F.lit(None).cast("long").alias("home"), "pairs", "counts", absent.alias("places"), absent.alias("doc_ids"),
+        absent.alias("sums"))
     met = known.unionByName(docs.select("doc_id", "text").mapInArrow(ask, _LOOKUPS))
-    return met.repartition("bucket").sortWithinPartitions("bucket", "asks").mapInArrow(
-        answer, "doc_id long, n_tokens double, n_known double, base double, score double")
+    answers = met.repartition("bucket", "share").sortWithinPartitions("bucket", "share", "asks").mapInArrow(answer, _ANSWERS)
+    return answers.repartition("home").sortWithinPartitions("home").mapInArrow(
+        gather, "doc_id long, n_tokens double, n_known double, base double, score double")
 
 
 def _rare_word_scores(docs: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
