@@ -43,12 +43,6 @@ def in_hour(hour: Column | str, h: int) -> Column:
     return c == F.lit(h)
 
 
-def in_hours(hour: Column | str, lo: int, hi: int) -> Column:
-    """Both ends included."""
-    h = F.col(hour) if isinstance(hour, str) else hour
-    return h.between(lo, hi)
-
-
 def within_horizon(hour: Column | str, hours: int = 24) -> Column:
     h = F.col(hour) if isinstance(hour, str) else hour
     return (h >= 0) & (h < hours)

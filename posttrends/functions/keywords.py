@@ -5,22 +5,18 @@ when it is a literal substring of the lower-cased text, padding spaces
 included. A post's keyword is the label of the counted rule with the lowest
 priority that matches; the extract keeps a post when any extracted rule
 matches. The rule table is configuration: it is read once on the driver and
-compiled into a CASE expression, so matching runs in generated code with
-no join.
+becomes one constant array that every post is matched against, so any number
+of rules needs neither a join nor a longer expression per rule.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A CASE expression grows with the rule count; beyond this many rules the
-# generated code gets too large and the rules should be matched differently.
-MAX_RULES = 1000
-
-
 @dataclass(frozen=True)
 class KeywordRule:
     priority: int
@@ -44,10 +40,8 @@ DEFAULT_RULES = (
 
 
 def load_rules(rules: DataFrame) -> list[KeywordRule]:
-    """Read a keyword rule table into an ordered rule list (bounded size)."""
-    rows = rules.select("priority", "label", "needle", "counted", "extracted").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} keyword rules; split them into several rule sets")
+    """Read a keyword rule table into a list ordered by priority."""
+    rows = rules.select("priority", "label", "needle", "counted", "extracted").collect()
     out = [KeywordRule(int(r.priority), r.label, r.needle, bool(r.counted), bool(r.extracted)) for r in rows]
     return sorted(out, key=lambda r: r.priority)
 
@@ -75,32 +69,24 @@ def mentions(lowered: Column, needle: str) -> Column:
     return lowered.contains(F.lit(needle))
 
 
+def _matching(lowered: Column, rules: list[KeywordRule]) -> Column:
+    """The rules, in the given order, whose needle the text contains; null for a null text."""
+    table = json.dumps([{"priority": r.priority, "label": r.label, "needle": r.needle} for r in rules])
+    constant = F.from_json(F.lit(table), "array<struct<priority:int,label:string,needle:string>>")
+    return F.when(lowered.isNotNull(), F.filter(constant, lambda rule: lowered.contains(rule["needle"])))
+
+
 def keyword_label(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
     """Label of the first matching counted rule, or null."""
-    lowered = _lower(text, lowered)
-    expr = None
-    for rule in sorted((r for r in rules if r.counted), key=lambda r: r.priority):
-        cond = mentions(lowered, rule.needle)
-        expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
-    return F.lit(None).cast("string") if expr is None else expr
+    counted = sorted((r for r in rules if r.counted), key=lambda r: r.priority)
+    return F.get(_matching(_lower(text, lowered), counted), F.lit(0))["label"]
 
 
 def matches_extract(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
     """True when any extracted rule matches; false for null text."""
-    lowered = _lower(text, lowered)
-    conds = [mentions(lowered, r.needle) for r in rules if r.extracted]
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
+    return F.coalesce(F.size(_matching(_lower(text, lowered), [r for r in rules if r.extracted])) > 0, F.lit(False))
 
 
 def matched_priorities(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:
-    """Array of the priorities of every rule whose needle the text contains."""
-    lowered = _lower(text, lowered)
-    items = [F.when(mentions(lowered, r.needle), F.lit(r.priority)) for r in rules]
-    if not items:
-        return F.array().cast("array<int>")
-    return F.filter(F.array(*items), lambda p: p.isNotNull())
+    """Array of the priorities of every rule whose needle the text contains; empty for a null text."""
+    return F.coalesce(_matching(_lower(text, lowered), rules)["priority"], F.array().cast("array<int>"))

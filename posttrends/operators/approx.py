@@ -2,19 +2,15 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``),
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
-* heavy-hitter hashtags use mergeable Misra-Gries summaries, built per
-  partition with pandas over Arrow batches and merged by a distributed
-  aggregation,
+* heavy-hitter hashtags use Spark's frequent-items sketch (``approx_top_k``),
 * keyword shares come from a Bernoulli sample.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +18,6 @@ from posttrends.functions.keywords import KeywordRule, keyword_label
 from posttrends.functions.text import char_length
 from posttrends.operators.counts import word_rows
 from posttrends.operators.reports import REPORT_HOURS, in_report_period
-from posttrends.session import ensure_checkpoint_dir
-
-# The partition summaries run in Python workers; ship this module's code with
-# the task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative standard deviation of the distinct-count sketches; 1% keeps every
 # estimate well inside a 5% error band.
@@ -40,7 +31,7 @@ def approx_active_authors_hourly(posts: DataFrame, hours: int = REPORT_HOURS) ->
             .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("authors_est")))
 
 
-def approx_distinct_words_hourly(posts: DataFrame, stop: Sequence[str], hours: int = REPORT_HOURS) -> DataFrame:
+def approx_distinct_words_hourly(posts: DataFrame, stop: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
     rows = word_rows(in_report_period(posts.select("hour", "text"), hours), stop, keep=("hour",))
     return rows.groupBy("hour").agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("words_est"))
 
@@ -80,52 +71,16 @@ def sampled_keyword_shares(posts: DataFrame, rules: list[KeywordRule], fraction:
         F.when(F.col("_m") > 0, F.col("e.c") / F.col("_m")).otherwise(F.lit(0.0)).alias("share_est"))
 
 
-# Heavy hitters -------------------------------------------------------------------
-
-def _trim(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summarize(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for tag, c in pdf["hashtag"].value_counts(dropna=True).items():
-                counts[tag] = counts.get(tag, 0) + int(c)
-            counts = _trim(counts, k)
-        out = pd.DataFrame({"kind": "tag", "hashtag": list(counts.keys()),
-                            "n": pd.Series(list(counts.values()), dtype="int64")})
-        total = pd.DataFrame({"kind": ["rows"], "hashtag": [None], "n": pd.Series([rows], dtype="int64")})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
-
 def approx_top_hashtags(hashtags: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Tags holding at least ``support`` of all rows, with counts within ``error`` of all rows.
 
-    Each partition keeps a Misra-Gries summary of k counters (k chosen so
-    the merged underestimate is below half of ``error``); summaries are
-    summed by tag and trimmed once more. Every tag at or above ``support``
-    is reported, none below ``support - error``.
+    Every tag at or above ``support`` is reported, none below ``support - error``.
     """
-    k = int(2.0 / error)
-    ensure_checkpoint_dir(hashtags.sparkSession)
-    # The summaries are read three times (row total, merge, cut); a reliable
-    # checkpoint computes them once and survives a lost executor.
-    summaries = (hashtags.select("hashtag")
-                 .mapInPandas(_summarize(k), "kind string, hashtag string, n long")
-                 .checkpoint(eager=True))
-    total = summaries.where(F.col("kind") == "rows").agg(F.sum("n")).first()[0] or 0
-    merged = summaries.where(F.col("kind") == "tag").groupBy("hashtag").agg(F.sum("n").alias("n"))
-    head = (merged.orderBy(F.col("n").desc()).limit(k + 1)
-            .agg(F.count(F.lit(1)).alias("m"), F.min("n").alias("c")).first())
-    cut = head["c"] if head["m"] == k + 1 else 0
-    threshold = (support - error / 2.0) * total
-    return (merged.select("hashtag", (F.col("n") - F.lit(cut)).cast("bigint").alias("n_est"))
-            .where(F.col("n_est") >= F.lit(threshold)))
+    # The sketch's error is at most 3.5 rows in as many as it tracks; half of
+    # the allowed error is left for choosing the tags.
+    tracked, most = math.ceil(8.0 / error), math.ceil(1.0 / (support - error))
+    sketch = hashtags.agg(F.count(F.lit(1)).alias("rows"),
+                          F.expr(f"approx_top_k(hashtag, {most}, {tracked})").alias("top"))
+    return (sketch.select("rows", F.explode("top").alias("t")).where(F.col("t.item").isNotNull())
+            .where(F.col("t.count") >= (support - error / 2) * F.col("rows"))
+            .select(F.col("t.item").alias("hashtag"), F.col("t.count").cast("bigint").alias("n_est")))

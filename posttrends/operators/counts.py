@@ -45,36 +45,44 @@ def label_counts(posts: DataFrame, rules: list[KeywordRule], by: str | Sequence[
     return count_rows(with_keyword(posts, rules), _by(by) + ["keyword"])
 
 
-def word_rows(posts: DataFrame, stop: Sequence[str], keep: Sequence[str] = ("hour",)) -> DataFrame:
-    """One row per non-stop word occurrence, with the ``keep`` columns.
+def without_stop_words(rows: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
+    """Drop rows whose word is in the stop list (column ``word``), whatever its letter case."""
+    listed = stop.select(F.lower("word").alias("_stop"))
+    return rows.join(listed, F.lower(F.col(column)) == F.col("_stop"), "left_anti")
+
+
+def word_rows(posts: DataFrame, stop: DataFrame, keep: Sequence[str] = ("hour",)) -> DataFrame:
+    """One row per non-stop word occurrence in its own case, with the ``keep`` columns."""
+    return without_stop_words(posts.select(*keep, F.explode(words(F.col("text"))).alias("word")), stop)
 
-    Stop words match case-insensitively (``stop`` is lower-cased); survivors
-    keep their case. The stop test is an ``INSET`` inside generated code.
-    """
-    stop_set = sorted({w.lower() for w in stop})
-    exploded = posts.select(*keep, F.explode(words(F.col("text"))).alias("word"))
-    if stop_set:
-        exploded = exploded.where(~F.lower(F.col("word")).isin(stop_set))
-    return exploded
 
+def word_counts(posts: DataFrame, stop: DataFrame, by: str | Sequence[str] | None = "hour") -> DataFrame:
+    """Occurrences per case-sensitive non-stop word; repeated posts count again.
 
-def word_counts(posts: DataFrame, stop: Sequence[str], by: str | Sequence[str] | None = "hour") -> DataFrame:
-    """Occurrences per case-sensitive word; repeated posts count again."""
+    Words are counted before the stop list is joined, so the join sees each
+    word once per bucket.
+    """
     keys = _by(by)
-    return count_rows(word_rows(posts, stop, keep=keys), keys + ["word"])
+    occurrences = posts.select(*keys, F.explode(words(F.col("text"))).alias("word"))
+    return without_stop_words(count_rows(occurrences, keys + ["word"]), stop)
+
+
+def stop_set(stop: DataFrame) -> list[str]:
+    """The stop list as values, for tests on the elements of arrays."""
+    return sorted({r[0].lower() for r in stop.select("word").collect() if r[0] is not None})
 
 
-def legacy_word_counts(posts: DataFrame, stop: Sequence[str], by: str = "hour") -> DataFrame:
+def legacy_word_counts(posts: DataFrame, stop: DataFrame, by: str = "hour") -> DataFrame:
     """The collector's original word report counts.
 
     Each single-space piece is split again at word gaps; stop words are
     removed from that list, and the remaining list, even empty, is the
     grouping key. ``word`` is the list joined with ``|``.
     """
-    stop_set = sorted({w.lower() for w in stop})
+    listed = stop_set(stop)
     pieces = posts.where(F.col("text").isNotNull()).select(
         by, F.explode(legacy_word_lists(F.col("text"))).alias("piece"))
-    if stop_set:
-        pieces = pieces.select(by, F.filter("piece", lambda w: ~F.lower(w).isin(stop_set)).alias("piece"))
+    if listed:
+        pieces = pieces.select(by, F.filter("piece", lambda w: ~F.lower(w).isin(listed)).alias("piece"))
     counted = count_rows(pieces, [by, "piece"])
     return counted.select(by, F.concat_ws("|", "piece").alias("word"), "n")

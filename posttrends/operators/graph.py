@@ -10,13 +10,18 @@ recomputes the last few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from posttrends.operators.components import connected_components
 from posttrends.operators.ingest import admitted, message_time, raw_best_text, to_hashtags
-from posttrends.operators.ranking import top_k_per
+from posttrends.operators.ranking import by_count, top_k_per
+from posttrends.operators.reports import with_block
 from posttrends.session import CAPTURE_START_MS, ensure_checkpoint_dir
+from posttrends.sources.stored import stored
 
 # A mention: '@' not preceded by an ASCII word character, then a run of them.
 MENTION_HANDLE = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
@@ -55,44 +60,19 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def hashtag_components(parsed: DataFrame) -> DataFrame:
+    """(hashtag, component, size): component = smallest tag of its co-occurrence cluster.
 
-    ``nodes`` has column ``v``; ``edges`` has ``a`` and ``b`` (undirected).
-    Each round takes, for every node, the smallest label among itself and
-    its neighbours, then jumps each label to its label's label (pointer
-    jumping), which shortens long chains quickly. Stops when no label
-    changes; each round is a join and an aggregation, never a collect.
+    Linking the first tag of a message to each other one connects the same
+    tags as all its pairs do.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes.select("v", F.col("v").alias("c")).checkpoint(eager=True)
-    step = 0
-    while True:
-        step += 1
-        neigh = und.join(labels.withColumnRenamed("v", "b"), "b").select(F.col("a").alias("v"), "c")
-        best = labels.union(neigh).groupBy("v").agg(F.min("c").alias("c"))
-        jumped = (best.alias("x").join(best.alias("y"), F.col("x.c") == F.col("y.v"), "left")
-                  .select(F.col("x.v").alias("v"), F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c")))
-        new = _cut(jumped, step)
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.c") != F.col("o.c")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels
-
-
-def hashtag_components(parsed: DataFrame) -> DataFrame:
-    """(hashtag, component, size): component = smallest tag of its co-occurrence cluster."""
-    sets = message_tag_sets(parsed)
-    nodes = sets.select(F.explode("tags").alias("v")).distinct()
-    edges = (sets.where(F.size("tags") >= 2).select(F.explode(_pairs(F.col("tags"))).alias("p"))
-             .select(F.col("p.tag_a").alias("a"), F.col("p.tag_b").alias("b")).distinct())
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "c").select(F.col("v").alias("hashtag"), F.col("c").alias("component"), "size")
+    sets = stored(message_tag_sets(parsed), "tag-sets")
+    nodes = sets.select(F.explode("tags").alias("hashtag")).distinct()
+    edges = sets.where(F.size("tags") >= 2).select(F.col("tags")[0].alias("a"), F.explode("tags").alias("b"))
+    labels = nodes.join(connected_components(edges), F.col("hashtag") == F.col("v"), "left")
+    labels = stored(labels.select("hashtag", F.coalesce("c", "hashtag").alias("component")), "tag-labels")
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "tag-sizes")
+    return labels.join(sizes, "component").select("hashtag", "component", "size")
 
 
 def mention_edges(parsed: DataFrame) -> DataFrame:
@@ -116,6 +96,14 @@ def top_mentions_hourly(parsed: DataFrame, k: int = 15, hours: int = 24,
     return top_k_per(counts, "hour", [F.col("n").desc(), F.col("handle").asc()], k).select("hour", "rank", "handle", "n")
 
 
+def top_mentions_block(parsed: DataFrame, k: int = 15, origin_ms: int = CAPTURE_START_MS) -> DataFrame:
+    """The k most mentioned handles (lower-cased) in each 12-hour block; a boundary hour counts in both."""
+    rows = with_block(message_time(admitted(parsed), origin_ms))
+    handles = rows.select("block", F.explode(F.regexp_extract_all(raw_best_text(), F.lit(MENTION_HANDLE), 1)).alias("h"))
+    counts = handles.groupBy("block", F.lower("h").alias("handle")).agg(F.count(F.lit(1)).alias("n"))
+    return top_k_per(counts, "block", by_count("handle"), k).select("block", "rank", "handle", "n")
+
+
 def mention_graph(parsed: DataFrame) -> DataFrame:
     """Weighted edges (src, dst, w): lower-cased author name -> handle."""
     rows = admitted(parsed).select(F.lower(F.col("msg.user.screen_name")).alias("src"),
@@ -124,11 +112,13 @@ def mention_graph(parsed: DataFrame) -> DataFrame:
             .groupBy("src", F.lower("h").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, w).
 
     Rank mass of nodes without out-edges is spread evenly over all nodes.
-    Iterates until the total absolute change is below ``tol``. The node
+    Iterates until the total absolute change is below ``tol``; each round
+    shrinks it by at least the damping factor, so rounds grow with the
+    logarithm of ``tol`` (about 170 for the default, 85 for 1e-6). The node
     count and the dangling mass are scalars computed per round; everything
     else stays distributed.
     """
@@ -145,7 +135,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     ranks = nodes.select("v", "has_out", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
     held = None
-    for step in range(1, max_iter + 1):
+    for step in itertools.count(1):
         contrib = (norm.join(ranks.select(F.col("v").alias("src"), "r"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("in_r")))
         base = (1.0 - damping) / n + damping * dangling / n

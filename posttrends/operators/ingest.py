@@ -1,27 +1,44 @@
 """Feed lines -> admitted messages -> posts and hashtags rows.
 
-Parsing is one ``from_json`` per line with the declared message schema;
-malformed lines are flagged, never fatal. Every step is a narrow
+Each line is parsed once; malformed lines are flagged, never fatal. Every step is a narrow
 projection or filter, so ingest runs with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import epoch_ms, event_hour
 from posttrends.functions.text import best_text, clean_text
-from posttrends.schemas import CORRUPT_COLUMN, MESSAGE_SCHEMA
 from posttrends.session import CAPTURE_START_MS, HOUR_MS
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("broken_json", "not_a_post", "no_author", "no_time", "bad_time", "no_text")
 
-# One JSON object and nothing else around it but JSON whitespace.
-_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
-# A closing brace followed by an opening one: where two objects could be joined.
-_OBJECT_JOIN = r"\}[ \t\n\r]*\{"
+# Members whose presence marks a delete or rate-limit notice.
+NOTICES = ("delete", "limit")
+
+
+def _message(value: Column) -> Column:
+    """The message fields of a line, null when it is no JSON object.
+
+    Objects inside the message are first taken as text and parsed by
+    themselves, so a member of an unexpected type is missing but does not
+    spoil the rest.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    top = F.from_json(value, "struct<id_str:string,timestamp_ms:string,user:string,text:string,lang:string,"
+                             "extended_tweet:string,entities:string,broken:string>",
+                      {**strict, "columnNameOfCorruptRecord": "broken"})
+    entities = F.from_json(top["entities"], "struct<hashtags:string>", strict)
+    return F.when(top["broken"].isNull() & value.isNotNull(), F.struct(
+        top["id_str"].alias("id_str"), top["timestamp_ms"].alias("timestamp_ms"),
+        F.from_json(top["user"], "struct<id_str:string,screen_name:string>", strict).alias("user"),
+        top["text"].alias("text"), top["lang"].alias("lang"),
+        F.from_json(top["extended_tweet"], "struct<full_text:string>", strict).alias("extended_tweet"),
+        F.when(top["entities"].isNotNull(), F.struct(
+            F.from_json(entities["hashtags"], "array<struct<text:string>>", strict).alias("hashtags"))).alias("entities")))
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -32,11 +49,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     exactly once. A plain projection would let the optimizer copy the
     ``from_json`` call into every pushed-down filter term.
     """
-    msg = F.from_json(
-        F.col("value"), MESSAGE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
-    parsed = lines.select("*", F.explode(F.array(msg)).alias("msg"))
+    parsed = lines.select("*", F.explode(F.array(_message(F.col("value")))).alias("msg"))
     return parsed.withColumn("reason", rejection_reason(F.col("msg"), F.col("value")))
 
 
@@ -44,19 +57,21 @@ def rejection_reason(msg: Column, value: Column) -> Column:
     """First failed admission test, or null for an admitted post message."""
     user = msg["user"]
     ts = msg["timestamp_ms"]
-    # from_json stops after the first complete object. Where a second one may
-    # follow (a "}" then "{"), the value is parsed again inside brackets,
-    # where two objects without a comma are a syntax error.
-    as_list = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
-    second_object = value.rlike(_OBJECT_JOIN) & as_list.isNull()
-    broken = msg.isNull() | msg[CORRUPT_COLUMN].isNotNull() | ~value.rlike(_ONE_OBJECT) | second_object
+    # from_json stops after the first complete object; inside brackets, anything
+    # that follows it is an error or a further element.
+    one_object = value.rlike(r"^[ \t\n\r]*\{") & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
+    no_author = user.isNull() | user["id_str"].isNull() | user["screen_name"].isNull()
+    bad_time = ~ts.rlike(r"^[0-9]+\z")
+    complete = ~no_author & ts.isNotNull() & ~bad_time & msg["text"].isNotNull()
+    notice = F.arrays_overlap(F.json_object_keys(value), F.array(*[F.lit(n) for n in NOTICES]))
     return (
-        F.when(broken, F.lit("broken_json"))
-        .when(msg["delete"].isNotNull() | msg["limit"].isNotNull(), F.lit("not_a_post"))
-        .when(user.isNull() | user["id_str"].isNull() | user["screen_name"].isNull(), F.lit("no_author"))
+        F.when(msg.isNull() | ~F.coalesce(one_object, F.lit(False)), F.lit("broken_json"))
+        .when(complete, F.lit(None).cast("string"))
+        .when(notice, F.lit("not_a_post"))
+        .when(no_author, F.lit("no_author"))
         .when(ts.isNull(), F.lit("no_time"))
-        .when(~ts.rlike("^[0-9]+$"), F.lit("bad_time"))
-        .when(msg["text"].isNull(), F.lit("no_text"))
+        .when(bad_time, F.lit("bad_time"))
+        .otherwise(F.lit("no_text"))
     )
 
 
@@ -137,6 +152,14 @@ def clean_texts(parsed: DataFrame) -> DataFrame:
     return admitted(parsed).select("line_id", clean_text(raw_best_text()).alias("text"))
 
 
+def language_shares(parsed: DataFrame, hours: int = 24, origin_ms: int = CAPTURE_START_MS) -> DataFrame:
+    """Admitted lines per event hour and message language (null when missing), and their share of the hour."""
+    rows = message_time(admitted(parsed), origin_ms).where(F.col("hour").between(0, hours - 1))
+    counts = rows.groupBy("hour", F.col("msg.lang").alias("language")).agg(F.count(F.lit(1)).alias("n"))
+    posts = F.sum("n").over(Window.partitionBy("hour"))
+    return counts.withColumn("posts", posts).withColumn("share", F.col("n") / F.col("posts"))
+
+
 def late_landings(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, min_lag_ms: int = HOUR_MS) -> DataFrame:
     """Admitted lines that landed more than ``min_lag_ms`` after their own time."""
     rows = message_time(admitted(parsed), origin_ms).withColumn("landed_ms", epoch_ms("landed_at"))
@@ -149,14 +172,13 @@ def late_landings(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, min_lag_
 def duplicate_deliveries(parsed: DataFrame) -> DataFrame:
     """Message ids carried by two or more admitted lines.
 
-    Partial aggregation keeps one row per id and task before the shuffle, so
-    an id repeated many times costs no more than one repeated twice.
+    Values are compared by a digest, so no raw message is sorted or shuffled.
     """
     rows = admitted(parsed).where(F.col("msg.id_str").isNotNull())
-    return (rows.groupBy(F.col("msg.id_str").alias("id_str"))
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min("line_id").alias("first_line_id"),
-                 (F.min("value") == F.max("value")).alias("identical"))
+    rows = rows.select(F.col("msg.id_str").alias("id_str"), "line_id", F.sha2("value", 256).alias("digest"))
+    return (rows.groupBy("id_str")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"),
+                 (F.min("digest") == F.max("digest")).alias("identical"))
             .where(F.col("copies") >= 2))
 
 
@@ -164,14 +186,11 @@ def dedup_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS) -> DataFra
     """Post rows keeping, per non-null message id, only the line with the
     smallest line_id; lines without an id are all kept.
 
-    The winner is chosen with a min over a struct led by line_id, an
-    aggregate that combines map-side, instead of a window that would sort
-    every copy.
+    The surplus lines are found from ids alone and then left out, so texts
+    are not sorted to find them.
     """
-    posts = to_posts(parsed, origin_ms, with_id=True)
-    cols = [c for c in posts.columns]
-    keyed = posts.where(F.col("id_str").isNotNull())
-    first = (keyed.groupBy("id_str")
-             .agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("r"))
-             .select(*[F.col("r")[c].alias(c) for c in cols]))
-    return first.unionByName(posts.where(F.col("id_str").isNull()))
+    ids = admitted(parsed).select("line_id", F.col("msg.id_str").alias("id_str")).where(F.col("id_str").isNotNull())
+    first = ids.groupBy("id_str").agg(F.min("line_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    repeated = first.where(F.col("copies") > 1).select("id_str", "first")
+    surplus = ids.join(repeated, "id_str").where(F.col("line_id") != F.col("first")).select("line_id")
+    return to_posts(parsed, origin_ms, with_id=True).join(surplus, "line_id", "left_anti")

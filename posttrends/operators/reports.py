@@ -9,8 +9,6 @@ ties on the key columns in ascending code-point order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,24 +107,24 @@ def keyword_texts(posts: DataFrame, rules: list[KeywordRule], by: str | None = "
 
 # Words --------------------------------------------------------------------
 
-def top_words_hourly(posts: DataFrame, stop: Sequence[str], k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
+def top_words_hourly(posts: DataFrame, stop: DataFrame, k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
     counts = word_counts(in_report_period(posts.select("hour", "text"), hours), stop, by="hour")
     return top_k_per(counts, "hour", by_count("word"), k).select("hour", "rank", "word", "n")
 
 
-def top_words_legacy(posts: DataFrame, stop: Sequence[str], k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
+def top_words_legacy(posts: DataFrame, stop: DataFrame, k: int = TOP_K, hours: int = REPORT_HOURS) -> DataFrame:
     counts = legacy_word_counts(in_report_period(posts.select("hour", "text"), hours), stop, by="hour")
     return top_k_per(counts, "hour", by_count("word"), k).select("hour", "rank", "word", "n")
 
 
-def top_words_block(posts: DataFrame, stop: Sequence[str], k: int = TOP_K, size: int = BLOCK_SIZE,
+def top_words_block(posts: DataFrame, stop: DataFrame, k: int = TOP_K, size: int = BLOCK_SIZE,
                     blocks: int = BLOCKS, inclusive_end: bool = True) -> DataFrame:
     rows = with_block(posts.select("hour", "text"), size, blocks, inclusive_end)
     counts = word_counts(rows, stop, by="block")
     return top_k_per(counts, "block", by_count("word"), k).select("block", "rank", "word", "n")
 
 
-def top_words_total(posts: DataFrame, stop: Sequence[str], k: int = TOP_K) -> DataFrame:
+def top_words_total(posts: DataFrame, stop: DataFrame, k: int = TOP_K) -> DataFrame:
     counts = word_counts(posts.select("text"), stop, by=None)
     return top_k(counts, by_count("word"), k).select("rank", "word", "n")
 

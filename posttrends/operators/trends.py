@@ -8,8 +8,6 @@ the counts; no cross join of data-sized inputs is formed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def new_hashtags_hourly(hashtags: DataFrame, hours: int = REPORT_HOURS) -> DataF
     return in_report_period(first, hours).select("hour", "hashtag", "n")
 
 
-def trending_words_burst(posts: DataFrame, stop: Sequence[str], k: int = 15, min_n: int = 10,
+def trending_words_burst(posts: DataFrame, stop: DataFrame, k: int = 15, min_n: int = 10,
                          lookback: int = 3, hours: int = REPORT_HOURS) -> DataFrame:
     """Words whose count in hour h jumps against their mean over the previous
     ``lookback`` hours: score = (n + 1) / (base + 1).

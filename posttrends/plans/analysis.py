@@ -12,7 +12,7 @@ from posttrends.operators import graph as G
 from posttrends.operators import keywords as K
 from posttrends.operators import trends as TR
 from posttrends.operators.counts import hashtag_counts, user_counts, word_counts
-from posttrends.operators.ingest import parse_feed
+from posttrends.operators.ingest import language_shares, parse_feed
 from posttrends.operators.store import hourly_counts
 from posttrends.session import work_dir
 from posttrends.sources.tables import keyword_rules, read_feed_lines, read_hashtags, read_posts, stop_words
@@ -208,3 +208,13 @@ def author_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 15 mentioned handles in each event hour 0-23 of the raw feed."""
     return G.top_mentions_hourly(parse_feed(read_feed_lines(spark, tables_dir)))
+
+
+def top_mentions_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 15 mentioned handles in each 12-hour block of the raw feed."""
+    return G.top_mentions_block(parse_feed(read_feed_lines(spark, tables_dir)))
+
+
+def language_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per message language in each event hour 0-23, with their share of the hour."""
+    return language_shares(parse_feed(read_feed_lines(spark, tables_dir)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from posttrends.schemas import (
 )
 from posttrends.session import work_dir
 from posttrends.sources.csv import read_hashtags_csv, read_posts_csv, write_hashtags_csv, write_posts_csv
+from posttrends.sources.stored import stored
 from posttrends.sources.tables import (
     read_feed_lines,
     read_hashtags,
@@ -29,10 +29,6 @@ from posttrends.sources.tables import (
     write_partitioned,
 )
 
-# A batch touching more hours than this skips partition pruning of the merge.
-MAX_PRUNED_HOURS = 10_000
-
-
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.parse_feed(read_feed_lines(spark, tables_dir))
 
@@ -67,18 +63,15 @@ def ingest_hashtags_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write posts, hashtags and quarantine tables from one pass over ``lines``.
+    """Write the posts, hashtags and quarantine tables of ``lines``.
 
-    The parsed lines are persisted so the three writes parse each line
-    once; a lost cached block is recomputed from the source.
+    Each output parses the lines again, which costs less than keeping the
+    whole parsed feed on the executors' disks.
     """
-    parsed = I.parse_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(I.to_posts(parsed), f"{out_dir}/posts")
-        write_partitioned(I.to_hashtags(parsed), f"{out_dir}/hashtags")
-        I.quarantine(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = I.parse_feed(lines)
+    write_partitioned(I.to_posts(parsed), f"{out_dir}/posts")
+    write_partitioned(I.to_hashtags(parsed), f"{out_dir}/hashtags")
+    I.quarantine(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
     return {
         "posts": read_partitioned(spark, f"{out_dir}/posts", INGESTED_POSTS_SCHEMA),
         "hashtags": read_partitioned(spark, f"{out_dir}/hashtags", INGESTED_HASHTAGS_SCHEMA),
@@ -115,39 +108,27 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.late_landings(_parsed(spark, tables_dir))
 
 
-def _hours_in(df: DataFrame) -> list[int] | None:
-    rows = df.select("hour").distinct().limit(MAX_PRUNED_HOURS + 1).collect()
-    if len(rows) > MAX_PRUNED_HOURS:
-        return None
-    return [r.hour for r in rows]
-
-
 def _table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return read_partitioned(spark, path, schema)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _merge_new(spark: SparkSession, new: DataFrame, path: str, schema, key: list[str]) -> None:
     """Append the rows of ``new`` whose key is not yet in the table at ``path``.
 
-    Only hour partitions that receive rows are read (partition pruning) and
-    written (append), so a rerun of the same batch adds nothing.
+    The batch is written once and compared with the hour partitions that it
+    touches, so a rerun of the same batch adds nothing.
     """
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hours = _hours_in(new)
-        if hours is not None and not hours:
-            return
-        existing = _table_or_none(spark, path, schema)
-        if existing is not None:
-            if hours is not None:
-                existing = existing.where(F.col("hour").isin(hours))
-            new = new.join(existing.select(*key), key, "left_anti")
-        write_partitioned(new, path)
-    finally:
-        new.unpersist()
+    new = stored(new, "increment")
+    existing = _table_or_none(spark, path, schema)
+    if existing is not None:
+        touched = existing.join(new.select("hour").distinct(), "hour", "left_semi")
+        new = new.join(touched.select(*key), key, "left_anti")
+    write_partitioned(new, path)
 
 
 def ingest_increment(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:

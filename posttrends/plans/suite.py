@@ -3,8 +3,8 @@
 The raw tables are scanned once to build the hourly counts store, which is
 written to the run folder; every ranking and count report is then derived
 from that small table (hourly ranks from its rows, block and whole-capture
-ranks from sums of untruncated hourly counts). Only the two text exports
-read the posts again. Each report is written as headerless CSV, one folder
+ranks from sums of untruncated hourly counts). One more scan filters the
+posts for the two text exports. Each report is written as headerless CSV, one folder
 per report and bucket; the run fails before writing anything if a target
 folder already exists.
 """
@@ -13,17 +13,20 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import blocks_of, within_horizon
+from posttrends.functions.keywords import matches_extract
 from posttrends.operators import reports as R
 from posttrends.operators.ranking import by_count, top_k, top_k_per
 from posttrends.operators.store import dimension, hourly_counts
 from posttrends.plans.analysis import STORE_SCHEMA
-from posttrends.session import local_path, work_dir
+from posttrends.plans.publish import exists
+from posttrends.schemas import POSTS_SCHEMA
+from posttrends.session import work_dir
 from posttrends.sources.csv import write_report
+from posttrends.sources.stored import stored
 from posttrends.sources.tables import keyword_rules, read_hashtags, read_posts, stop_words
 
 PARALLEL_WRITES = 4
@@ -41,7 +44,8 @@ def _hourly(store: DataFrame, dim: str, hours: int) -> DataFrame:
 
 def suite_reports(posts: DataFrame, store: DataFrame, rules, k: int = R.TOP_K,
                   hours: int = R.REPORT_HOURS) -> dict[str, tuple[DataFrame, str | None]]:
-    """Report name -> (DataFrame, bucket column or None), all from the counts store."""
+    """Report name -> (DataFrame, bucket column or None), from the counts store;
+    ``posts`` only has to hold those that a rule extracts."""
     tags = _hourly(store, "hashtag", hours).select("hour", F.col("item").alias("hashtag"), "n")
     users = _hourly(store, "user", hours).select("hour", F.col("item").alias("user_id"),
                                                  F.col("item2").alias("username"), "n")
@@ -76,24 +80,12 @@ def suite_reports(posts: DataFrame, store: DataFrame, rules, k: int = R.TOP_K,
     }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = local_path(path)
-    if local is not None:
-        import os
-        return os.path.exists(local)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all ten reports under ``out_dir`` and return one row per report
     and bucket: (report, bucket, rows, total_n)."""
     out = (out_dir or work_dir(spark, "report_suite")).rstrip("/")
     targets = {name: f"{out}/{name}" for name in SUITE_REPORTS}
-    taken = [p for p in targets.values() if _exists(spark, p)]
+    taken = [p for p in targets.values() if exists(spark, p)]
     if taken:
         raise FileExistsError(f"report folders already exist: {taken}")
 
@@ -104,16 +96,22 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         .write.mode("errorifexists").partitionBy("dimension").parquet(store_path)
     store = spark.read.schema(STORE_SCHEMA).parquet(store_path)
 
-    built = {}
-    for name, (df, by) in suite_reports(posts, store, rules).items():
-        bounded = name not in ("keyword_texts_hourly", "keyword_texts_total")
-        built[name] = (df.persist(StorageLevel.MEMORY_AND_DISK) if bounded else df, by)
+    # Posts that a rule extracts are few; both text exports are made from them.
+    texts = posts.where(matches_extract(F.col("text"), rules))
+    texts.write.mode("errorifexists").parquet(f"{out}/_texts")
+    texts = spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/_texts")
+    reports = suite_reports(texts, store, rules)
+
+    def publish(name: str) -> tuple[DataFrame, str | None]:
+        report, by = reports[name]
+        rows = stored(report, f"suite-{name}")
+        write_report(rows, targets[name], by)
+        return rows, by
 
     # The reports are independent jobs; submitting them from a few threads
     # lets the scheduler overlap their small stages.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        for f in [pool.submit(write_report, df, targets[name], by) for name, (df, by) in built.items()]:
-            f.result()
+        built = dict(zip(reports, pool.map(publish, reports), strict=True))
 
     summaries = []
     for name, (df, by) in built.items():

@@ -1,4 +1,4 @@
-"""Declared schemas of the feed, the stored tables and the parsed message."""
+"""Declared schemas of the feed, the stored tables."""
 
 from pyspark.sql import types as T
 
@@ -10,32 +10,6 @@ FEED_LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# Only the message paths the engine reads. Numbers given where a string is
-# declared arrive as their JSON text, so a numeric timestamp_ms still parses.
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("id_str", T.StringType()),
-    T.StructField("timestamp_ms", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("id_str", T.StringType()),
-        T.StructField("screen_name", T.StringType()),
-    ])),
-    T.StructField("text", T.StringType()),
-    T.StructField("extended_tweet", T.StructType([
-        T.StructField("full_text", T.StringType()),
-    ])),
-    T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StructType([
-            T.StructField("text", T.StringType()),
-        ]))),
-    ])),
-    # Presence of either member marks a delete or rate-limit notice.
-    T.StructField("delete", T.StringType()),
-    T.StructField("limit", T.StringType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
 POSTS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("username", T.StringType()),

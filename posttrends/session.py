@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,15 +78,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = _checkpoint_root(spark).rstrip("/")
     return f"{root}/{_WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """Return the local file-system path for ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -2,7 +2,7 @@
 
 Table sinks keep text exactly: leading and trailing spaces survive, and
 each carriage return becomes a tab so no row splits in two when read back.
-Reports use Spark's CSV defaults and fail if their folder already exists.
+Reports quote every value and fail if their folder already exists.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ _KEEP_SPACES = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Every text in quotes, quotes doubled: line breaks inside a text are then part of it.
+_EXACT = {**_KEEP_SPACES, "quoteAll": "true", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+          "lineSep": "\n"}
+
 
 def _write_table_csv(df: DataFrame, path: str, mode: str) -> None:
     df.write.mode(mode).options(**_KEEP_SPACES).csv(path)
@@ -49,15 +53,22 @@ def read_hashtags_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_report(df: DataFrame, path: str, by: str | None = None, single_file: bool = False) -> None:
     """Write a report as headerless CSV; fails when ``path`` already exists.
 
-    With ``by`` the rows land in one sub-folder per bucket value. Reports are
-    written by as many tasks as hold rows; ``single_file`` coalesces to one
-    task and is meant only for reports of bounded size (a top-k list).
+    Texts are written exactly, with edge spaces, quotes and line breaks of any
+    kind (read them back with ``read_report``). With ``by`` the rows land in one
+    sub-folder per bucket value. Reports are written by as many tasks as hold
+    rows; ``single_file`` writes one file in the rows' order and is meant only
+    for reports of bounded size (a top-k list).
     """
     if single_file:
         df = df.coalesce(1)
-    if by is not None:
+    elif by is not None:
         df = df.sortWithinPartitions(by)
-    writer = df.write.mode("errorifexists").option("header", "false")
+    writer = df.write.mode("errorifexists").options(**_EXACT)
     if by is not None:
         writer = writer.partitionBy(by)
     writer.csv(path)
+
+
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a written report; with buckets, name their column last in ``schema``."""
+    return spark.read.schema(schema).options(**_EXACT, multiLine="true").csv(path)

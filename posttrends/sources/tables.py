@@ -18,36 +18,13 @@ from posttrends.schemas import (
     STOP_WORDS_SCHEMA,
 )
 
-# A stop list is configuration and is compiled into the plan; larger lists
-# should be joined instead.
-MAX_STOP_WORDS = 100_000
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
-
-    A table stored as a few large row groups would otherwise be parsed and
-    exploded by a few tasks while the other cores idle. A large table has
-    far more splits than cores, so it is left exactly as scanned (no
-    shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients): keep the scan as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def _read(spark: SparkSession, path: str, schema, spread_splits: bool = True) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.parquet(path)
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread(df) if spread_splits else df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,42 +40,21 @@ def read_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, table_path(tables_dir, "keyword_rules"), KEYWORD_RULES_SCHEMA, spread_splits=False)
+    return _read(spark, table_path(tables_dir, "keyword_rules"), KEYWORD_RULES_SCHEMA)
 
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, table_path(tables_dir, "stop_words"), STOP_WORDS_SCHEMA, spread_splits=False)
+    return _read(spark, table_path(tables_dir, "stop_words"), STOP_WORDS_SCHEMA)
 
 
 def keyword_rules(spark: SparkSession, tables_dir: str) -> list[KeywordRule]:
     return load_rules(read_keyword_rules(spark, tables_dir))
 
 
-def load_stop_words(stop_words: DataFrame) -> list[str]:
-    """Distinct lower-cased stop words, for case-insensitive matching (bounded size)."""
-    rows = (stop_words.where(F.col("word").isNotNull())
-            .select(F.lower("word").alias("w")).distinct()
-            .limit(MAX_STOP_WORDS + 1).collect())
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words; join the list instead")
-    return sorted(r.w for r in rows)
-
-
-def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    return load_stop_words(read_stop_words(spark, tables_dir))
-
-
-def default_stop_words() -> list[str]:
-    """English and Spanish stop words shipped with Spark ML, plus the empty
-    string, single digits and letters, bare punctuation and ``&amp;``."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    words |= set(StopWordsRemover.loadDefaultStopWords("spanish"))
-    words |= {"", "&amp;", "rt"}
-    words |= set("0123456789abcdefghijklmnopqrstuvwxyz")
-    words |= set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
-    return sorted(w.lower() for w in words)
+def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lower-cased stop words, in column ``word``."""
+    words = read_stop_words(spark, tables_dir).where(F.col("word").isNotNull())
+    return words.select(F.lower("word").alias("word")).distinct()
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "hour", mode: str = "append") -> None:

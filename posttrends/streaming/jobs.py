@@ -12,40 +12,27 @@ the same checkpoint resumes exactly where the last committed batch ended.
   folder if a failed batch is replayed), and the current value of a key is
   the one from its latest batch. No lateness limit applies, as a late line
   still updates its own event hour.
-* ``dedup``: per message id, an ``applyInPandasWithState`` function keeps
-  the landing time of the latest copy and drops copies landing within the
-  dedup window after it; the state expires with the landing-time watermark.
+* ``dedup``: each micro-batch is compared with a ledger of message ids and
+  landing times and writes the posts that are no redelivery.
 * ``watermarked_counts``: hourly event-time windows under a watermark,
   appended once each hour closes; later rows are dropped.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from posttrends.functions.buckets import event_hour
 from posttrends.functions.keywords import KeywordRule, keyword_label
-from posttrends.functions.text import clean_text
-from posttrends.operators.ingest import admitted, message_time, parse_feed, raw_best_text, to_hashtags, to_posts
+from posttrends.operators.ingest import admitted, parse_feed, to_hashtags, to_posts
 from posttrends.operators.ranking import by_count, top_k_per
-from posttrends.schemas import DEDUP_POSTS_SCHEMA
 from posttrends.session import CAPTURE_START_MS
 from posttrends.sources.landing import stream_landed
 
-# The dedup function runs in Python workers; ship this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEDUP_WINDOW_MS = 24 * 3_600_000
+DEDUP_WINDOW = "24 HOURS"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -170,56 +157,49 @@ def live_top_hashtags(spark: SparkSession, counts_dir: str, k: int = 15, hours:
 
 # Dedup --------------------------------------------------------------------------
 
-_DEDUP_ROW = T.StructType(list(DEDUP_POSTS_SCHEMA.fields))
-_DEDUP_STATE = T.StructType([T.StructField("last_landed_ms", T.LongType())])
-
-
-def _dedup_group(window_ms: int):
-    cols = [f.name for f in _DEDUP_ROW.fields]
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_ms", "line_id"])
-        last = state.get[0] if state.exists else None
-        keep = []
-        for landed in rows["landed_ms"].tolist():
-            keep.append(last is None or landed - last > window_ms)
-            last = landed
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + window_ms)
-        kept = rows[keep]
-        if len(kept):
-            yield kept[cols]
-    return run
-
-
-def dedup_stream(spark: SparkSession, landing: str, origin_ms: int = CAPTURE_START_MS,
-                 window_ms: int = DEDUP_WINDOW_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts with later copies of a message id within ``window_ms`` of the previous copy dropped.
-
-    Lines without a message id pass straight through; the stateful step
-    sees only lines that carry one.
+def _seen_before(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def start_dedup(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
+                origin_ms: int = CAPTURE_START_MS, window: str = DEDUP_WINDOW, available_now: bool = True,
+                interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write posts under ``out_dir``, leaving out a message that landed within ``window`` before.
+
+    ``<out_dir>_ledger`` holds when each message id landed. A batch compares
+    its lines with each other and with the ledger rows of its time, however
+    late it comes; nothing is dropped for being late. A batch that is run
+    again overwrites its own folders. Lines without a message id are kept.
     """
-    posts = _posts_with_landing(parse_feed(stream_landed(spark, landing, max_files_per_trigger)), origin_ms)
-    keyed = posts.where(F.col("id_str").isNotNull()).withWatermark("landed_at", "1 hour")
-    kept = keyed.groupBy("id_str").applyInPandasWithState(
-        _dedup_group(window_ms), _DEDUP_ROW, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    # A computed projection turns the Arrow-backed rows of the stateful step
-    # into ordinary rows before a sort (the partitioned file sink sorts by hour).
-    kept = kept.withColumn("hour", F.col("hour") + F.lit(0))
-    passthrough = posts.where(F.col("id_str").isNull()).select(*[f.name for f in _DEDUP_ROW.fields])
-    return kept.unionByName(passthrough)
-
-
-def _posts_with_landing(parsed: DataFrame, origin_ms: int) -> DataFrame:
-    """Post rows with their message id and landing time."""
-    rows = message_time(admitted(parsed), origin_ms)
-    return rows.select(
-        "line_id", F.col("msg.id_str").alias("id_str"), F.col("msg.user.id_str").alias("user_id"),
-        F.col("msg.user.screen_name").alias("username"), clean_text(raw_best_text()).alias("text"),
-        "hour", "timestamp_ms", "landed_at", F.unix_millis("landed_at").alias("landed_ms"))
+    ledger = f"{out_dir}_ledger"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        keyed = admitted(batch).where(F.col("msg.id_str").isNotNull())
+        path = f"{ledger}/batch_id={batch_id}"
+        keyed.select(F.col("msg.id_str").alias("id_str"), "line_id", "landed_at").write.mode("overwrite").parquet(path)
+        landed = session.read.parquet(path)
+        lines = landed.withColumn("new", F.lit(True))
+        earlier = _seen_before(session, ledger, batch_id)
+        if earlier is not None:
+            span = landed.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).first()
+            since = F.lit(span["first"]) - F.expr(f"INTERVAL {window}")
+            earlier = earlier.where(F.col("landed_at").between(since, F.lit(span["last"])))
+            lines = lines.unionByName(earlier.select("id_str", "line_id", "landed_at", F.lit(False).alias("new")))
+        last = F.lag("landed_at").over(Window.partitionBy("id_str").orderBy("landed_at", "line_id"))
+        surplus = (lines.withColumn("last", last)
+                   .where(F.col("new") & (F.col("landed_at") <= F.col("last") + F.expr(f"INTERVAL {window}"))))
+        posts = to_posts(batch, origin_ms, with_id=True).join(surplus.select("line_id"), "line_id", "left_anti")
+        posts.write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = (parse_feed(stream_landed(spark, landing, max_files_per_trigger)).writeStream
+              .foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+    return _trigger(writer, available_now, interval).start()
 
 
 # Watermarked hourly counts -----------------------------------------------------------

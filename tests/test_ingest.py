@@ -41,6 +41,15 @@ LINES = [
     (msg() + " trailing", 0, 0, 0, 0, "broken_json"),
     (msg() + msg(), 0, 0, 0, 0, "broken_json"),
     (msg(text="braces }{ inside"), 1, 0, 0, 0, None),
+    (msg() + "}", 0, 0, 0, 0, "broken_json"),
+    (msg() + " x}", 0, 0, 0, 0, "broken_json"),
+    (msg().replace('"', "'"), 0, 0, 0, 0, "broken_json"),
+    (msg(timestamp_ms=f"{T0}\n"), 0, 0, 0, 0, "bad_time"),
+    (msg(limit={"track": 1}), 1, 0, 0, 0, None),
+    (msg(entities=[1, 2]), 1, 0, 0, 0, None),
+    (msg(entities={"hashtags": "none"}), 1, 0, 0, 0, None),
+    (msg(user="someone"), 0, 0, 0, 0, "no_author"),
+    ('{"delete":null}', 0, 0, 0, 0, "not_a_post"),
     (json.dumps({"id_str": "2", "timestamp_ms": T0, "user": {"id_str": "8", "screen_name": "n"}, "text": "num"}),
      1, 0, 0, 0, None),
 ]
@@ -97,6 +106,15 @@ def test_posts_csv_round_trip_keeps_spaces(spark, scratch):
     assert read_posts_csv(spark, path).count() == 2 * len(rows)
 
 
+def test_reports_keep_texts_exactly(spark, scratch):
+    from posttrends.sources.csv import read_report, write_report
+
+    texts = [" flu ", "a\rb", "c\r\nd\n", 'say "x", \\ and \\"', "", None, "\t"]
+    write_report(spark.createDataFrame([(t,) for t in texts], "text string"), f"{scratch}/texts")
+    back = [r.text for r in read_report(spark, f"{scratch}/texts", "text string").collect()]
+    assert sorted(back, key=str) == sorted(texts, key=str)
+
+
 def test_report_sink_refuses_existing_folder(spark, scratch):
     import pytest
     from pyspark.errors import AnalysisException

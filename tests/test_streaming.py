@@ -99,10 +99,15 @@ def test_dedup_stream_drops_redelivery(spark, scratch):
     lines = make_lines()
     landing = f"{scratch}/landing"
     land(spark, landing, lines, ["b0", "b1", "b2", "b3", "b4", "b5"])
-    q = (S.dedup_stream(spark, landing).writeStream.format("parquet").partitionBy("hour")
-         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start(f"{scratch}/out"))
-    S.wait_all([q])
+    S.wait_all([S.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")])
+    # Lands after the rest, three hours behind: a new message, and a copy of one from the first run.
+    new = json.dumps({"id_str": "3000", "timestamp_ms": str(T0), "user": {"id_str": "1", "screen_name": "x"}, "text": "t"})
+    late = [(70, START + dt.timedelta(hours=6), "b9", new), (71, START + dt.timedelta(hours=6), "b9", lines[3][3])]
+    land(spark, landing, late, ["b9"])
+    S.wait_all([S.start_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")])
     got = {r.line_id for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert 70 in got and 71 not in got
+    got.discard(70)
     posts, _ = batch_frames(spark, lines)
     assert got == {r.line_id for r in posts.collect()} - {60}
 

@@ -7,7 +7,8 @@ from posttrends.operators import reports as R
 from posttrends.plans import ingest as J
 from posttrends.plans.suite import report_suite
 from posttrends.schemas import INGESTED_POSTS_SCHEMA
-from posttrends.sources.tables import keyword_rules, read_feed_lines, read_posts
+from posttrends.sources.csv import read_report
+from posttrends.sources.tables import keyword_rules, read_feed_lines, read_hashtags, read_posts
 from posttrends.sources.tables import read_partitioned
 
 
@@ -20,7 +21,7 @@ def test_suite_equals_single_reports_and_refuses_existing(spark, small_dir, scra
         assert summary[("top_users_hourly", r.hour)] == (r.c, r.s)
     total = R.keyword_counts_total(posts, keyword_rules(spark, small_dir)).agg(F.sum("n")).first()[0]
     assert summary[("keyword_counts_total", None)][1] == total == posts.count()
-    back = spark.read.schema("hour int, rank int, hashtag string, n long").csv(f"{out}/top_hashtags_hourly")
+    back = read_report(spark, f"{out}/top_hashtags_hourly", "rank int, hashtag string, n long, hour int")
     assert back.count() == sum(v[0] for k, v in summary.items() if k[0] == "top_hashtags_hourly")
     with pytest.raises(FileExistsError):
         report_suite(spark, small_dir, out)
@@ -41,6 +42,26 @@ def test_incremental_ingest_is_idempotent(spark, small_dir, scratch):
     assert sorted(r.line_id for r in after.collect()) == sorted(r.line_id for r in full.collect())
 
 
+def test_increments_leave_nothing_cached(spark, small_dir, scratch):
+    lines = read_feed_lines(spark, small_dir)
+    for _ in range(2):
+        J.ingest_increment(spark, lines, f"{scratch}/inc")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_single_hour_report_files_and_rows(spark, small_dir, scratch):
+    from posttrends.plans.reports import single_hour_report
+
+    rows = single_hour_report(spark, small_dir, 3, f"{scratch}/h").collect()
+    want = R.top_hashtags_hourly(read_hashtags(spark, small_dir)).where("hour = 3").orderBy("rank").collect()
+    assert [(r.rank, r.item, r.n) for r in sorted((r for r in rows if r.report == "top_hashtags_hourly"),
+                                                  key=lambda r: r.rank)] == [(r.rank, r.hashtag, r.n) for r in want]
+    back = read_report(spark, f"{scratch}/h/top_hashtags_hourly", "rank int, hashtag string, n long")
+    assert [r.rank for r in back.collect()] == [r.rank for r in want] and len(back.inputFiles()) == 1
+    with pytest.raises(FileExistsError):
+        single_hour_report(spark, small_dir, 3, f"{scratch}/h")
+
+
 def test_health_classifier_learns_context(spark):
     from posttrends.functions.keywords import DEFAULT_RULES
     from posttrends.operators import models as M
@@ -53,12 +74,17 @@ def test_health_classifier_learns_context(spark):
     for i in range(300):
         rows.append((str(i % 13), "u", health[i % 3] + f" w{i % 17}", 0, 0))
         rows.append((str(i % 11), "v", other[i % 3] + f" w{i % 19}", 0, 0))
+    rows += [("z", "z", f"i have the flu {i}", 0, 0) for i in range(60)]
+    rows += [("x", "x", "so i got the flu.", 0, 0), ("x", "x", "influenza ward", 0, 0)]
     rows += [("x", "x", "fever and a sick doctor visit", 0, 0), ("y", "y", "music game night", 0, 0)]
-    feats = M.health_features(spark.createDataFrame(rows, POSTS_SCHEMA), list(DEFAULT_RULES), ["and", "a"])
+    feats = M.health_features(spark.createDataFrame(rows, POSTS_SCHEMA), list(DEFAULT_RULES),
+                              spark.createDataFrame([("and",), ("a",)], "word string"))
     model = M.train_health_model(feats)
     assert model.holdout_auc > 0.9
     scored = {r.text: r.score for r in M.score_unmatched(feats, model).collect()}
     assert scored["fever and a sick doctor visit"] > scored["music game night"]
+    # Other forms of a rule's word, which the rules themselves miss.
+    assert min(scored["so i got the flu."], scored["influenza ward"]) > scored["music game night"]
 
 
 def test_author_clusters_name_profiles(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import blocks_of, event_hour
-from posttrends.functions.keywords import DEFAULT_RULES, keyword_label, matches_extract
+from posttrends.functions.keywords import DEFAULT_RULES, KeywordRule, keyword_label, matches_extract
 from posttrends.functions.text import clean_text
 from posttrends.operators.counts import legacy_word_counts, word_counts
 from posttrends.session import CAPTURE_START_MS
@@ -58,9 +58,16 @@ def test_keyword_label_and_extract(spark):
     assert [rows[i] for i in range(len(KEYWORDS))] == [(k, x) for _, k, x in KEYWORDS]
 
 
+def test_any_number_of_rules(spark):
+    rules = [KeywordRule(i, f"label{i}", f"needle{i}.", True, i % 2 == 0) for i in range(1, 1502)]
+    df = spark.createDataFrame([("a needle1500. here",), ("needle7. and needle3.",), ("none",), (None,)], "text string")
+    got = df.select(keyword_label("text", rules), matches_extract("text", rules)).collect()
+    assert [tuple(r) for r in got] == [("label1500", True), ("label3", False), (None, False), (None, False)]
+
+
 def test_word_counts_default_and_legacy(spark):
     posts = spark.createDataFrame([(0, "The cat  Cat cat. the\tdog cat\tdog"), (0, None)], "hour int, text string")
-    stop = ["the", ""]
+    stop = spark.createDataFrame([("the",), ("",)], "word string")
     default = {r.word: r.n for r in word_counts(posts, stop).collect()}
     assert default == {"cat": 2, "dog": 2, "Cat": 1, "cat.": 1}
     legacy = {r.word: r.n for r in legacy_word_counts(posts, stop).collect()}
@@ -69,7 +76,7 @@ def test_word_counts_default_and_legacy(spark):
 
 def test_word_gaps_keep_unicode_spaces(spark):
     posts = spark.createDataFrame([(0, "a b c　d\x0be\x0cf")], "hour int, text string")
-    got = sorted(r.word for r in word_counts(posts, []).collect())
+    got = sorted(r.word for r in word_counts(posts, spark.createDataFrame([], "word string")).collect())
     assert got == ["a b", "c　d", "e", "f"]
 
 
