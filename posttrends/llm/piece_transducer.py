@@ -16,6 +16,7 @@ encodings, so one path stays finite.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Callable
@@ -30,7 +31,7 @@ from posttrends.sources.tables import table_path
 
 MARK = "▁"
 _WORD = re.compile(" +[^ ]*")
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 700_000
 _CACHED_PAIRS = 1_000_000
 # Characters that a rewriting normaliser would change.
 _PROBE = "ﬁ ①  a　b"
@@ -144,9 +145,15 @@ class PieceTransducer:
         return spelled.decode("utf-8", "replace")[1:]
 
 
+@functools.cache
+def _transducer(model_file: str) -> PieceTransducer:
+    """One per worker process, so that its tasks share the words already encoded."""
+    return PieceTransducer(model_file)
+
+
 def _encoder(model_file: str) -> Callable[[], Callable[[list], list]]:
     def make() -> Callable[[list], list]:
-        transducer = PieceTransducer(model_file)
+        transducer = _transducer(model_file)
 
         def encode(texts: list) -> list:
             ids, restored = [], []
