@@ -9,8 +9,10 @@ any stretch inside one, is decoded without touching the rest.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -31,7 +33,7 @@ TOKENS_PER_BLOCK = 1 << 20
 ROUNDS = 8
 RULES_PER_ROUND = 2048
 MIN_PAIR_COUNT = 16
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 700_000
 
 BLOCK_SCHEMA = """shard int, block int, start_in_shard long, n_tokens long, doc_ids binary, doc_symbols binary,
 symbols binary, symbol_bytes int, base int, rules binary, rule_lengths binary"""
@@ -56,7 +58,7 @@ class CachedEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -72,6 +74,12 @@ class CachedEncoder:
         return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
 
 
+@functools.cache
+def _encoder(tokenizer_file: str) -> CachedEncoder:
+    """One per worker process, so that its tasks share the words already encoded."""
+    return CachedEncoder(tokenizer_file)
+
+
 class Grammar(NamedTuple):
     base: int  # symbols from here on are rules
     rules: np.ndarray  # two symbols each
@@ -156,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     schema = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         block = start = held = 0
         doc_ids: list[int] = []
         encoded: list[bytes] = []
