@@ -138,7 +138,8 @@ class _WordScores(dict):
     def score_new(self) -> None:
         word, bucket, script = _letter_trigrams(self.new)
         letters = np.bincount(word, minlength=len(self.new))
-        scores = np.stack([np.bincount(word, share[bucket], len(self.new)) for share in self.model.log_share.T], axis=1)
+        scores = np.stack([np.bincount(word, share[bucket], len(self.new)) for share in self.model.log_share.T],
+                          axis=1).astype(np.float64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
         allowed = self.model.written_in[script[first]]
         allowed |= ~allowed.any(axis=1, keepdims=True)
