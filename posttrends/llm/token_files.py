@@ -34,6 +34,7 @@ ROUNDS = 8
 RULES_PER_ROUND = 2048
 MIN_PAIR_COUNT = 16
 _CACHED_PIECES = 700_000
+_WORDS_A_CALL = 256
 
 BLOCK_SCHEMA = """shard int, block int, start_in_shard long, n_tokens long, doc_ids binary, doc_symbols binary,
 symbols binary, symbol_bytes int, base int, rules binary, rule_lengths binary"""
@@ -55,23 +56,38 @@ class CachedEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        # The vocabulary writes the space byte as this letter.
+        self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, encoded many at a time with a space before each.
+
+        Words hold no space themselves, so an id that opens with one is the
+        first of its word.
+        """
+        texts = [" " + " ".join(words[i:i + _WORDS_A_CALL]) for i in range(0, len(words), _WORDS_A_CALL)]
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+        ids = b"".join(array("I", e.ids).tobytes() for e in encoded)
+        cuts = (np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")]) * 4).tolist()
+        parts = map(ids.__getitem__, map(slice, cuts, [*cuts[1:], len(ids)]))
+        self.known.update(zip(words, parts, strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
         new = set(rest).difference(self.known)
-        if first != first.rstrip() or any(not part or part.strip() != part for part in new):
-            return self._encode([text])[0]
+        words = list(new)
+        if first != first.rstrip() or "" in new or list(map(str.strip, words)) != words:
+            return self._encode(text)
         if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known, new = {}, set(rest)
-        if new:
-            parts = list(new)
-            self.known.update(zip(parts, self._encode([" " + part for part in parts]), strict=True))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
+            self.known, words = {}, list(set(rest))
+        if words:
+            self._learn(words)
+        return self._encode(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 @functools.cache
