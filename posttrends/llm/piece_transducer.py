@@ -65,50 +65,95 @@ class PieceTransducer:
         self.words: dict[str, bytes] = {}
         self.agreed: dict[str, dict[str, bool]] = {}
         self.pairs = 0
+        self.merges: dict[str, list[tuple[float, str, str]] | None] = {}
 
-    def _agree(self, left: str, right: str) -> bool:
-        """Whether merging the text of both pieces ends with exactly these two."""
-        parts = list(left + right)
+    def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The merges that build a piece, in order: weight, and the first and last part after it.
+
+        They end with a sentinel of infinite weight; None if merging does not
+        end with the whole piece.
+        """
+        parts, steps = list(piece), []
         while len(parts) > 1:
             joined = [self.weight.get(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
             least = min(joined)
             if least == np.inf:
-                break
+                return None
             at = joined.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [p for p in (left, right) if p]
+            steps.append((least, parts[0], parts[-1]))
+        return [*steps, (np.inf, piece, piece)]
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]] | None:
+        if piece not in self.merges:
+            self.merges[piece] = self._merges(piece)
+        return self.merges[piece]
+
+    def _agree(self, left: str, right: str) -> bool:
+        """Whether merging the text of both pieces ends with exactly these two.
+
+        Each side merges as it would alone, the least weight first, until a
+        merge across the border would come before the next one of either side.
+        """
+        ours, theirs = self._history(left), self._history(right)
+        if ours is None or theirs is None:
+            return False
+        if not left:
+            return True
+        i = j = 0
+        last, first = left[-1], right[0]
+        across = self.weight.get(last + first, np.inf)
+        while True:
+            (next_left, _, then_last), (next_right, then_first, _) = ours[i], theirs[j]
+            if next_left <= across and next_left <= next_right and next_left < np.inf:
+                i += 1
+                if then_last == last:
+                    continue
+                last = then_last
+            elif across <= next_right:
+                return across == np.inf
+            else:
+                j += 1
+                if then_first == first:
+                    continue
+                first = then_first
+            across = self.weight.get(last + first, np.inf)
 
     def _shortest_path(self, word: str) -> list[str]:
         """The pieces of a normalised word.
 
-        States are the positions, each with the piece that led there. All
-        finite paths to a position are one and the same, so a position that
-        is reached need not be reached again.
+        States are the positions. All finite paths to a position are one and
+        the same, so a position that was reached need not be reached again,
+        and the first finite path to the end is the shortest. Long pieces are
+        tried first, as they mostly lead there without a step back.
         """
         if self.pairs > _CACHED_PAIRS:
             self.agreed, self.pairs = {}, 0
-        arcs, size = self.arcs, len(word)
-        arrived: list[str | None] = [""] + [None] * size
-        for begin in range(size):
-            before = arrived[begin]
-            if before is None:
-                continue
-            known = self.agreed.setdefault(before, {})
-            for end in range(begin + 1, min(size, begin + self.longest) + 1):
-                if arrived[end] is None:
-                    piece = word[begin:end]
-                    if piece in arcs or end == begin + 1:
-                        follows = known.get(piece)
-                        if follows is None:
-                            known[piece] = follows = self._agree(before, piece)
-                            self.pairs += 1
-                        if follows:
-                            arrived[end] = piece
-        pieces, end = [], size
-        while end:
-            pieces.append(arrived[end])
-            end -= len(pieces[-1])
-        return pieces[::-1]
+        arcs, size, longest = self.arcs, len(word), self.longest
+        reached = [False] * (size + 1)
+        path: list[str] = []
+        begin, end = 0, min(size, longest)
+        known = self.agreed.setdefault("", {})
+        while begin < size:
+            while end > begin:
+                piece = word[begin:end]
+                if (piece in arcs or end == begin + 1) and not reached[end]:
+                    follows = known.get(piece)
+                    if follows is None:
+                        known[piece] = follows = self._agree(path[-1] if path else "", piece)
+                        self.pairs += 1
+                    if follows:
+                        break
+                end -= 1
+            if end > begin:
+                path.append(piece)
+                reached[end] = True
+                begin, end = end, min(size, end + longest)
+            else:
+                end = begin - 1
+                begin -= len(path.pop())
+            known = self.agreed.setdefault(path[-1] if path else "", {})
+        return path
 
     def _encode_word(self, word: str) -> bytes:
         ids: list[int] = []
