@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import event_hour
@@ -12,6 +12,8 @@ from posttrends.operators.ranking import by_count, top_k
 from posttrends.operators.reports import REPORT_HOURS, in_report_period
 from posttrends.session import CAPTURE_START_MS
 
+SESSION_GAP_MS = 30 * 60 * 1000
+
 
 def author_renames(posts: DataFrame) -> DataFrame:
     """Authors seen under two or more exact usernames.
@@ -144,3 +146,19 @@ def posts_in_hours(posts: DataFrame, lo: int, hi: int) -> DataFrame:
 
 def posts_within_horizon(posts: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
     return in_report_period(posts, hours)
+
+
+def author_sessions(posts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions of each author: a new one starts after a pause of more than ``gap_ms``.
+
+    Posts within one time slot as long as the gap always share a session, so
+    each author's slots are aggregated first and only those are put in order.
+    """
+    slot = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(gap_ms))
+    slots = posts.groupBy("user_id", slot.alias("slot")).agg(
+        F.min("timestamp_ms").alias("first"), F.max("timestamp_ms").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
+    numbered = slots.withColumn("starts", starts).withColumn("session", F.sum(F.col("starts").cast("long")).over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("start_ms"), F.max("last").alias("end_ms"), F.sum("n").alias("posts")).drop("session")

@@ -124,17 +124,19 @@ def to_hashtags(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, legacy: bo
     """One row per element of entities.hashtags of an admitted line, repeats kept.
 
     ``pos`` is the 1-based array position; elements with a null text give no
-    row. ``extra`` names further columns to carry (for example ``user_id``).
+    row. ``extra`` names further columns to carry: ``user_id``, ``id_str``.
     """
     rows = message_time(admitted(parsed, legacy), origin_ms)
     carried = [F.col("line_id"), F.col("hour"), F.col("timestamp_ms")]
     if "user_id" in extra:
         carried.append(F.col("msg.user.id_str").alias("user_id"))
+    if "id_str" in extra:
+        carried.append(F.col("msg.id_str").alias("id_str"))
     exploded = rows.select(*carried, F.posexplode(F.col("msg.entities.hashtags")).alias("p0", "tag"))
     return (exploded.where(F.col("tag.text").isNotNull())
             .select("line_id", (F.col("p0") + 1).cast("int").alias("pos"),
                     F.col("tag.text").alias("hashtag"), "hour", "timestamp_ms",
-                    *[c for c in extra if c == "user_id"]))
+                    *extra))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -194,3 +196,10 @@ def dedup_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS) -> DataFra
     repeated = first.where(F.col("copies") > 1).select("id_str", "first")
     surplus = ids.join(repeated, "id_str").where(F.col("line_id") != F.col("first")).select("line_id")
     return to_posts(parsed, origin_ms, with_id=True).join(surplus, "line_id", "left_anti")
+
+
+def withdrawn_messages(parsed: DataFrame) -> DataFrame:
+    """Ids of the messages that a delete notice of the feed withdraws: (id_str)."""
+    notices = parsed.where(F.coalesce("reason", F.lit("ok")) != "broken_json")
+    ids = notices.select(F.get_json_object("value", "$.delete.status.id_str").alias("id_str"))
+    return ids.where(F.col("id_str").isNotNull()).distinct()

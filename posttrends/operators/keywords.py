@@ -1,12 +1,14 @@
 """Keyword rule diagnostics: how often each needle matches and wins, and
-which rules match the same posts."""
+which rules match the same posts, and the words that go with each keyword."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.keywords import LOWER_TEXT, KeywordRule, keyword_label, matched_priorities, with_lower_text
+from posttrends.functions.text import words
+from posttrends.operators.counts import without_stop_words
 
 
 def _rules_frame(posts: DataFrame, rules: list[KeywordRule]) -> DataFrame:
@@ -60,3 +62,20 @@ def keyword_rule_overlap(posts: DataFrame, rules: list[KeywordRule]) -> DataFram
     la = names.select(F.col("priority").alias("a"), F.col("label").alias("label_a"))
     lb = names.select(F.col("priority").alias("b"), F.col("label").alias("label_b"))
     return counts.join(la, "a").join(lb, "b").select("label_a", "label_b", "n")
+
+
+def keyword_context_words(posts: DataFrame, rules: list[KeywordRule], stop: DataFrame) -> DataFrame:
+    """How much more often a word is in posts with a keyword than in all posts.
+
+    A post counts once for each of its words. ``lift`` is the share of the
+    keyword's posts that hold the word over the share of all posts that do.
+    """
+    labelled = posts.select(keyword_label(F.col("text"), rules).alias("keyword"), "text")
+    pairs = labelled.select("keyword", F.explode(F.array_distinct(words("text"))).alias("word"))
+    counts = without_stop_words(pairs.groupBy("keyword", "word").agg(F.count(F.lit(1)).alias("n")), stop)
+    # A word has at most one row per keyword here.
+    counts = counts.withColumn("word_posts", F.sum("n").over(Window.partitionBy("word")))
+    per_keyword = labelled.groupBy("keyword").agg(F.count(F.lit(1)).alias("keyword_posts"))
+    totals = per_keyword.withColumn("all_posts", F.sum("keyword_posts").over(Window.partitionBy(F.lit(1))))
+    lift = (F.col("n") / F.col("keyword_posts")) / (F.col("word_posts") / F.col("all_posts"))
+    return counts.join(totals, "keyword").select("keyword", "word", "n", "word_posts", lift.alias("lift"))

@@ -15,6 +15,7 @@ from posttrends.functions.keywords import KeywordRule
 from posttrends.operators.counts import hashtag_counts, label_counts, word_counts
 from posttrends.operators.ranking import by_count, top_k, top_k_per
 from posttrends.operators.reports import REPORT_HOURS, in_report_period
+from posttrends.sources.stored import stored
 
 
 def _hours(hours: int) -> F.Column:
@@ -115,3 +116,31 @@ def hashtag_hour_correlation(hashtags: DataFrame, k: int = 20, hours: int = REPO
     b = series.select("hour", F.col("hashtag").alias("tag_b"), F.col("x").alias("xb"))
     pairs = a.join(b, "hour").where(F.col("tag_a") < F.col("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.corr("xa", "xb").alias("r"))
+
+
+def hashtag_adoption(tags: DataFrame, slot_ms: int = 60_000) -> DataFrame:
+    """First use of each hashtag, its authors, and when half of them had used it.
+
+    ``tags`` has columns hashtag, user_id and timestamp_ms. Authors are counted
+    per time slot first; only the slot in which half is reached is then looked
+    at by the millisecond, so no task orders all authors of a popular tag.
+    """
+    slot = F.col("first_ms") - F.pmod("first_ms", F.lit(slot_ms))
+    uses = tags.groupBy("hashtag", "user_id").agg(F.min("timestamp_ms").alias("first_ms")).withColumn("slot", slot)
+    uses = stored(uses, "first-uses")
+    slots = uses.groupBy("hashtag", "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("first_ms", "user_id")).alias("first"))
+    whole = Window.partitionBy("hashtag")
+    until = F.sum("n").over(whole.orderBy("slot"))
+    slots = slots.select("hashtag", "slot", "n", until.alias("until"), F.sum("n").over(whole).alias("authors"),
+                         F.min("first").over(whole).alias("first"))
+    # The author whose first use makes half, counted from the start of the slot.
+    place = F.ceil(F.col("authors") / 2) - (F.col("until") - F.col("n"))
+    half = slots.withColumn("place", place).where((F.col("place") >= 1) & (F.col("place") <= F.col("n")))
+    moments = (uses.join(half.select("hashtag", "slot", "place"), ["hashtag", "slot"])
+               .groupBy("hashtag", "place", "first_ms").agg(F.count(F.lit(1)).alias("n")))
+    reached = moments.withColumn("until", F.sum("n").over(whole.orderBy("first_ms"))).where(F.col("until") >= F.col("place"))
+    half_ms = reached.groupBy("hashtag").agg(F.min("first_ms").alias("half_ms"))
+    return half.join(half_ms, "hashtag").select(
+        "hashtag", F.col("first.first_ms").alias("first_ms"), F.col("first.user_id").alias("first_user_id"),
+        "authors", "half_ms")

@@ -12,7 +12,7 @@ from posttrends.operators import graph as G
 from posttrends.operators import keywords as K
 from posttrends.operators import trends as TR
 from posttrends.operators.counts import hashtag_counts, user_counts, word_counts
-from posttrends.operators.ingest import language_shares, parse_feed
+from posttrends.operators.ingest import language_shares, parse_feed, to_hashtags
 from posttrends.operators.store import hourly_counts
 from posttrends.session import work_dir
 from posttrends.sources.tables import keyword_rules, read_feed_lines, read_hashtags, read_posts, stop_words
@@ -218,3 +218,19 @@ def top_mentions_block(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per message language in each event hour 0-23, with their share of the hour."""
     return language_shares(parse_feed(read_feed_lines(spark, tables_dir)))
+
+
+def hashtag_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who used each hashtag first, and when half of its authors had taken it up."""
+    return TR.hashtag_adoption(to_hashtags(parse_feed(read_feed_lines(spark, tables_dir)), extra=("user_id",)))
+
+
+def author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's posting cut into sessions at pauses of more than 30 minutes."""
+    return A.author_sessions(read_posts(spark, tables_dir))
+
+
+def keyword_context_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each word goes with each tracked keyword."""
+    return K.keyword_context_words(read_posts(spark, tables_dir), keyword_rules(spark, tables_dir),
+                                   stop_words(spark, tables_dir))

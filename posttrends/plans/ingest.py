@@ -103,6 +103,21 @@ def dedup_feed_messages(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return publish_table(spark, rows, "dedup_posts", DEDUP_POSTS_SCHEMA, out_dir=out_dir)
 
 
+def purge_deleted_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store posts and hashtags without the messages that delete notices withdraw; return the posts.
+
+    A notice removes every copy of its message, landed before or after it.
+    Messages without an id stay.
+    """
+    out = out_dir or work_dir(spark, "purged")
+    parsed = _parsed(spark, tables_dir)
+    withdrawn = stored(I.withdrawn_messages(parsed), "withdrawn")
+    tags = I.to_hashtags(parsed, extra=("id_str",)).join(withdrawn, "id_str", "left_anti")
+    write_partitioned(tags.select(*INGESTED_HASHTAGS_SCHEMA.fieldNames()), f"{out}/hashtags")
+    posts = I.to_posts(parsed, with_id=True).join(withdrawn, "id_str", "left_anti")
+    return publish_table(spark, posts, "posts", DEDUP_POSTS_SCHEMA, out_dir=f"{out}/posts")
+
+
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admitted lines that landed more than an hour after their timestamp."""
     return I.late_landings(_parsed(spark, tables_dir))

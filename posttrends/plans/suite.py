@@ -12,16 +12,18 @@ folder already exists.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posttrends.functions.buckets import blocks_of, within_horizon
-from posttrends.functions.keywords import matches_extract
+from posttrends.functions.keywords import KeywordRule, matches_extract
 from posttrends.operators import reports as R
 from posttrends.operators.ranking import by_count, top_k, top_k_per
 from posttrends.operators.store import dimension, hourly_counts
 from posttrends.plans.analysis import STORE_SCHEMA
+from posttrends.plans.ingest import ingest_hashtags, ingest_posts
 from posttrends.plans.publish import exists
 from posttrends.schemas import POSTS_SCHEMA
 from posttrends.session import work_dir
@@ -80,24 +82,23 @@ def suite_reports(posts: DataFrame, store: DataFrame, rules, k: int = R.TOP_K,
     }
 
 
-def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all ten reports under ``out_dir`` and return one row per report
-    and bucket: (report, bucket, rows, total_n)."""
-    out = (out_dir or work_dir(spark, "report_suite")).rstrip("/")
-    targets = {name: f"{out}/{name}" for name in SUITE_REPORTS}
-    taken = [p for p in targets.values() if exists(spark, p)]
+def _fail_if_taken(spark: SparkSession, out: str) -> None:
+    taken = [path for path in (f"{out}/{name}" for name in SUITE_REPORTS) if exists(spark, path)]
     if taken:
         raise FileExistsError(f"report folders already exist: {taken}")
 
-    posts = read_posts(spark, tables_dir)
-    rules = keyword_rules(spark, tables_dir)
+
+def write_reports(posts: DataFrame, hashtags: DataFrame, rules: list[KeywordRule], stop: DataFrame,
+                  out: str) -> dict[str, tuple[DataFrame, str | None]]:
+    """Write all ten reports under ``out``; returns each one's rows and bucket column."""
+    spark = posts.sparkSession
     store_path = f"{out}/_hourly_counts"
-    hourly_counts(posts, read_hashtags(spark, tables_dir), rules, stop_words(spark, tables_dir)) \
+    hourly_counts(posts, hashtags, rules, stop) \
         .write.mode("errorifexists").partitionBy("dimension").parquet(store_path)
     store = spark.read.schema(STORE_SCHEMA).parquet(store_path)
 
     # Posts that a rule extracts are few; both text exports are made from them.
-    texts = posts.where(matches_extract(F.col("text"), rules))
+    texts = posts.select(*POSTS_SCHEMA.fieldNames()).where(matches_extract(F.col("text"), rules))
     texts.write.mode("errorifexists").parquet(f"{out}/_texts")
     texts = spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/_texts")
     reports = suite_reports(texts, store, rules)
@@ -105,13 +106,22 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     def publish(name: str) -> tuple[DataFrame, str | None]:
         report, by = reports[name]
         rows = stored(report, f"suite-{name}")
-        write_report(rows, targets[name], by)
+        write_report(rows, f"{out}/{name}", by)
         return rows, by
 
     # The reports are independent jobs; submitting them from a few threads
     # lets the scheduler overlap their small stages.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        built = dict(zip(reports, pool.map(publish, reports), strict=True))
+        return dict(zip(reports, pool.map(publish, reports), strict=True))
+
+
+def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all ten reports under ``out_dir`` and return one row per report
+    and bucket: (report, bucket, rows, total_n)."""
+    out = (out_dir or work_dir(spark, "report_suite")).rstrip("/")
+    _fail_if_taken(spark, out)
+    built = write_reports(read_posts(spark, tables_dir), read_hashtags(spark, tables_dir),
+                          keyword_rules(spark, tables_dir), stop_words(spark, tables_dir), out)
 
     summaries = []
     for name, (df, by) in built.items():
@@ -124,3 +134,27 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     for s in summaries[1:]:
         result = result.unionByName(s)
     return result
+
+
+def feed_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw feed lines to stored posts and hashtags, and from these all ten reports.
+
+    The tables and the reports' CSV folders are written under ``out_dir``;
+    nothing is written if a report folder is there already. Returns every
+    report line as (report, bucket, rank, item, item2, n).
+    """
+    out = (out_dir or work_dir(spark, "feed_to_reports")).rstrip("/")
+    _fail_if_taken(spark, out)
+    posts = ingest_posts(spark, tables_dir, f"{out}/tables/posts")
+    hashtags = ingest_hashtags(spark, tables_dir, f"{out}/tables/hashtags")
+    built = write_reports(posts, hashtags, keyword_rules(spark, tables_dir), stop_words(spark, tables_dir), out)
+
+    def lines(name: str, rows: DataFrame, by: str | None) -> DataFrame:
+        item = next(c for c in ("hashtag", "user_id", "word", "keyword", "text") if c in rows.columns)
+        columns = {"bucket": (by, "int"), "rank": ("rank", "int"), "item": (item, "string"),
+                   "item2": ("username", "string"), "n": ("n", "bigint")}
+        return rows.select(F.lit(name).alias("report"), *[
+            (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(new)
+            for new, (column, kind) in columns.items()])
+
+    return reduce(DataFrame.unionByName, [lines(name, rows, by) for name, (rows, by) in built.items()])

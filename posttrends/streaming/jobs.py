@@ -27,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from posttrends.functions.buckets import event_hour
 from posttrends.functions.keywords import KeywordRule, keyword_label
+from posttrends.functions.text import words
+from posttrends.operators.counts import without_stop_words
 from posttrends.operators.ingest import admitted, parse_feed, to_hashtags, to_posts
 from posttrends.operators.ranking import by_count, top_k_per
 from posttrends.session import CAPTURE_START_MS
@@ -89,8 +91,10 @@ def _latest(log: DataFrame, keys: list[str], value: str) -> DataFrame:
 def _snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{out_dir}_snapshots")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def current_counts(spark: SparkSession, out_dir: str, keys: list[str], value: str = "n") -> DataFrame:
@@ -141,6 +145,14 @@ def keyword_counts_stream(spark: SparkSession, landing: str, rules: list[Keyword
             .groupBy("hour", "keyword").agg(F.count(F.lit(1)).alias("n")))
 
 
+def word_counts_stream(spark: SparkSession, landing: str, origin_ms: int = CAPTURE_START_MS,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Occurrences of every word per event hour, stop words included."""
+    posts = to_posts(parse_feed(stream_landed(spark, landing, max_files_per_trigger)), origin_ms)
+    return (posts.select("hour", F.explode(words("text")).alias("word"))
+            .groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def active_authors_stream(spark: SparkSession, landing: str, rsd: float = 0.01,
                           origin_ms: int = CAPTURE_START_MS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Estimated distinct authors per event hour; the state per hour is one
@@ -155,6 +167,12 @@ def live_top_hashtags(spark: SparkSession, counts_dir: str, k: int = 15, hours:
     return top_k_per(counts, "hour", by_count("hashtag"), k).select("hour", "rank", "hashtag", "n")
 
 
+def live_top_words(spark: SparkSession, counts_dir: str, stop: DataFrame, k: int = 15, hours: int = 24) -> DataFrame:
+    """Top k non-stop words per hour 0..hours-1 from the current live counts."""
+    counts = current_counts(spark, counts_dir, ["hour", "word"]).where(F.col("hour").between(0, hours - 1))
+    return top_k_per(without_stop_words(counts, stop), "hour", by_count("word"), k).select("hour", "rank", "word", "n")
+
+
 # Dedup --------------------------------------------------------------------------
 
 def _seen_before(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
