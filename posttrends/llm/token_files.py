@@ -34,7 +34,7 @@ ROUNDS = 8
 RULES_PER_ROUND = 2048
 MIN_PAIR_COUNT = 16
 _CACHED_PIECES = 700_000
-_WORDS_A_CALL = 256
+_WORDS_A_CALL = 16
 
 BLOCK_SCHEMA = """shard int, block int, start_in_shard long, n_tokens long, doc_ids binary, doc_symbols binary,
 symbols binary, symbol_bytes int, base int, rules binary, rule_lengths binary"""

@@ -253,3 +253,23 @@ def test_corpus_pipeline_stages(spark, docs, scratch):
     assert ids <= set(range(60)) and 60 not in ids and len(ids) > 30
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.where("doc_id < 0"), scratch).count() == 0
+
+
+def test_encoders_agree_with_their_libraries():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    from posttrends.llm.piece_transducer import PieceTransducer
+    from posttrends.llm.token_files import CachedEncoder
+
+    folder = os.environ["TOKENIZER_DIR"]
+    # Made-up texts with odd spaces, marks of the tokenizers, unknown letters and long runs.
+    texts = ["", " ", "a", " a", "a  b", " \n x ", "a\n b", "é ö　 ü", "Ġ Ġb ĠĠ", "<|endoftext|> x", "日本語 😀😀 aaaaa",
+             "=" * 70 + " ----- .....", "ab" * 300, "x" * 3000, "the unbelievable internationalisation of thethethe"]
+    tokens, pieces = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    library = Tokenizer.from_file(tokens)
+    library.encode_special_tokens = True
+    encoder, transducer, model = CachedEncoder(tokens), PieceTransducer(pieces), SentencePieceProcessor(model_file=pieces)
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(transducer.encode(text), "<i4").tolist() == model.encode(text)
