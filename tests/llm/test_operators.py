@@ -61,16 +61,32 @@ def test_backoff_model_adds_up_to_one(spark, docs):
     vocabulary = backoff_model.build_vocabulary(counts)
     table = backoff_model.count_pairs(texts, vocabulary)
     model = backoff_model.fit_pairs(table, vocabulary)
-    n = len(vocabulary.counts)
-    seen = {}
+    parts = collections.defaultdict(list)
     for row in table.collect():
-        pairs, times = backoff_model._read_pairs(row.asDict())
-        seen |= dict(zip(pairs.tolist(), model.seen(pairs, times), strict=True))
-    for context in range(n):
-        pairs = context << 16 | np.arange(n, dtype=np.uint32)
-        logs = [seen.get(int(p), unseen) for p, unseen in zip(pairs, model.unseen(pairs), strict=True)]
-        if any(int(p) in seen for p in pairs):
-            assert np.power(10.0, logs).sum() == pytest.approx(1.0)
+        parts[row.bucket].append(row.asDict())
+    rows = {bucket: model.scores(part, vocabulary) for bucket, part in parts.items()}
+    times = {bytes(row.word): row.n for row in counts.collect()}
+    ids = np.array([vocabulary.ids([w])[0][1] for w in times] + [(1 << 64) - 1], np.uint64)  # the last is an unseen word
+    single = vocabulary.shares(np.array([*times.values(), 0]))
+    assert single.sum() == pytest.approx(1.0)
+    assert len(vocabulary.words) + 1 < len(times)
+    for context in ids[:-1]:
+        contexts = np.full(len(ids), context)
+        buckets = backoff_model._buckets(contexts, ids, contexts, vocabulary.buckets)
+        gains = [rows[b].of(contexts[i:i + 1], ids[i:i + 1], model)[0] if b in rows else model.backoff[int(context)]
+                 for i, b in enumerate(buckets.tolist())]
+        assert (single * np.power(10.0, gains)).sum() == pytest.approx(1.0)
+
+
+def test_backoff_model_knows_pairs_of_all_words(spark):
+    """Words seen twice, and frequent ones beyond the symbols, are contexts and successors like any other."""
+    texts = [f"left{i} right{i}" for i in range(40) for _ in range(2 + i % 2 * 6)]
+    rows = [*enumerate(texts), (1000, "left3 right3"), (1001, "left3 right5"), (1002, "left2 right2"), (1003, "left2 right4")]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    many, few = ({r.doc_id: r.score for r in backoff_model.score_documents(data, F.col("doc_id") < 1000, n).collect()}
+                 for n in (backoff_model.SYMBOLS, 4))
+    assert many[1000] > many[1001] + 1 and many[1002] > many[1003] + 0.5
+    assert few == pytest.approx(many)
 
 
 def test_backoff_scores_match_counts(spark, docs):
