@@ -3,8 +3,9 @@
 A page is parsed into a tree. Every paragraph earns points for its length
 and commas and passes them to its parent and, halved, to its grandparent. A
 container's points are discounted by the share of its text that is inside
-links; the best container is kept, together with siblings that score nearly
-as well or that read like text of their own.
+links. From the best container the way leads up to the article that it is part
+of. This is kept whole, together with siblings that score nearly as well or
+that read like text of their own.
 """
 
 from __future__ import annotations
@@ -198,6 +199,24 @@ def _score(root: _Node) -> list[_Node]:
     return list(containers.values())
 
 
+def _whole_article(best: _Node) -> _Node:
+    """The article or main element around a container, else the largest one that does not mostly add links."""
+    above, node = [], best
+    while node and node.tag not in ("html", "body"):
+        above.append(node)
+        node = node.parent
+    for tag in ("article", "main"):
+        found = [n for n in above if n.tag == tag]
+        if found:
+            return found[-1]
+    for parent in above[1:]:
+        chars, linked = (outer - inner for outer, inner in zip(parent._sizes, best._sizes, strict=True))
+        if 2 * linked > chars:
+            break
+        best = parent
+    return best
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by line feeds, empty if it has none."""
     builder = _TreeBuilder()
@@ -210,9 +229,10 @@ def main_text(html: str) -> str:
         return ""
     rank = {id(c): c.points * (1.0 - _link_share(c)) for c in containers}
     best = max(containers, key=lambda c: rank[id(c)])
+    needed = max(10.0, 0.2 * rank[id(best)])
+    best = _whole_article(best)
     if best.parent is None:
         return "\n".join(_blocks([best]))
-    needed = max(10.0, 0.2 * rank[id(best)])
     kept = []
     for sibling in best.parent.children:
         if sibling is best:

@@ -48,6 +48,20 @@ def test_main_text_keeps_article_only():
     assert [main_text.main_text(t) for t in ("", "plain", "<p>a<![odd[ x ]]>b", "<script>x</script>")] == ["", "plain", "ab", ""]
 
 
+def test_main_text_keeps_all_of_a_nested_article():
+    long = "A long text, with commas, that fills the inner container of the page. " * 5
+    inner = f"<div class='entry-content'><p>{long}</p><p>{long}</p></div>"
+    text = "\n".join([long.strip()] * 2)
+    side = "<ul><li><a href=/a>One</a></li><li><a href=/b>Two</a></li></ul>"
+    for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>")):
+        def page(body, start=start, end=end):
+            return main_text.main_text(f"<html><body>{side}{start}{body}{end}<footer>us</footer></body></html>")
+
+        assert page(f"<h1>Title</h1><div><div>{inner}</div></div>") == f"Title\n{text}"
+        assert page(f"Before {inner}<h4>List</h4><ul><li>a</li><li>b</li></ul><div class=share>Send</div>after") == (
+            f"Before\n{text}\nList\na\nb\nafter")
+
+
 def test_main_text_of_null_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é</p>", "y")], "page_id long, html string, text string")
     assert [tuple(r) for r in main_text.with_main_text(pages).select("page_id", "text", "n_chars").collect()] == [
