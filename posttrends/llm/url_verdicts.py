@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from posttrends.sources.stored import stored
 from posttrends.sources.tables import table_path
 
-# Trees are learned from at most about so many labelled URLs, picked by a hash of the URL.
+# Trees are learned from at most about so many labelled URLs, picked by a hash of the URL; suffixes from all of them.
 MAX_LABELLED = 20_000
 TREES, TREE_DEPTH = 12, 4
 # A suffix counts as this many average URLs besides the ones seen.
@@ -109,14 +109,13 @@ def _suffixes() -> dict[str, Column]:
 def _suffix_statistics(labelled: DataFrame, overall: float) -> dict[str, DataFrame]:
     """Per suffix, the share of blocked URLs, drawn towards the overall share where few were seen."""
     share = (F.sum("blocked") + SUFFIX_PRIOR * overall) / (F.count(F.lit(1)) + SUFFIX_PRIOR)
-    return {name: labelled.groupBy(F.col(name).alias(f"known_{name}")).agg(share.alias(f"{name}_blocked"))
-            for name in _suffixes()}
+    return {name: stored(labelled.groupBy(F.col(name).alias(f"known_{name}")).agg(share.alias(f"{name}_blocked")),
+                         f"{name}-statistics") for name in _suffixes()}
 
 
 def _with_features(urls: DataFrame, statistics: dict[str, DataFrame], overall: float) -> DataFrame:
-    # No more suffixes than labelled URLs were learned from, so the tables fit in every task.
     for name, table in statistics.items():
-        urls = (urls.join(F.broadcast(table), urls[name] == table[f"known_{name}"], "left").drop(f"known_{name}")
+        urls = (urls.join(table, urls[name] == table[f"known_{name}"], "left").drop(f"known_{name}")
                 .withColumn(f"{name}_blocked", F.coalesce(f"{name}_blocked", F.lit(overall))))
     return urls
 
@@ -139,7 +138,7 @@ def with_verdict(urls: DataFrame, rules: Sequence[UrlRule] = RULES, url_col: str
         share = min(1.0, max_labelled / seen.n)
         chosen = F.pmod(F.xxhash64(url_col), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
         sample = stored(labelled.where(chosen).select("blocked", *_look(url_col), *_suffixes()), "labelled-urls")
-        statistics = _suffix_statistics(sample, seen.share)
+        statistics = _suffix_statistics(labelled, seen.share)
         names = [*_look(url_col), *(f"{name}_blocked" for name in statistics)]
         assembler = VectorAssembler(inputCols=names, outputCol="features")
         trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=TREE_DEPTH, seed=7)

@@ -213,6 +213,15 @@ def test_url_rules_and_verdicts(spark):
     assert url_verdicts.with_verdict(rows.where("page_id in (3, 5)")).where("verdict = 'allow'").count() == 2
 
 
+def test_url_suffixes_are_learned_from_all_labelled_urls(spark):
+    """Far fewer URLs than sites have labels go to the trees, yet each site's own labels count."""
+    sites = [(f"site{i}.org", "block" if i % 2 else "allow") for i in range(10, 50)]
+    rules = [url_verdicts.UrlRule(f"old.{site}", "/", verdict) for site, verdict in sites]
+    urls = [(f"https://old.{site}/{n}",) for site, _ in sites for n in range(10, 40)] + [(f"https://new.{site}/10",) for site, _ in sites]
+    got = url_verdicts.with_verdict(spark.createDataFrame(urls, "url string"), rules, max_labelled=60).where("rule is null")
+    assert {r.host: r.verdict for r in got.collect()} == {f"new.{site}": verdict for site, verdict in sites}
+
+
 def test_search_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     rows = [(i, pick.integers(-200, 200, 6).astype(float).tolist()) for i in range(400)]
