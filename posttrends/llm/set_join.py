@@ -34,14 +34,16 @@ from posttrends.sources.tables import table_path
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RECALL = 0.9999
-# Nodes of at most so many sets are compared exhaustively.
+# Nodes of at most so many sets are compared exhaustively, and others that need no more comparisons.
 SMALL_NODE = 1024
 # Branchings after which a node is compared whatever its size.
 MAX_BRANCHINGS = 12
 # Shingles that one task compares at once, roughly; larger blocks are cut into parts, and all parts compared.
 SHINGLES_PER_PART = 1 << 19
+# Up to so many sets, the keys of their texts are sent to all tasks; beyond, the texts are shuffled to meet them.
+MAX_KEYS_SENT = 1 << 19
 # Minwise tokens a set keeps for branching and sketching.
-_TOKENS = 128
+_TOKENS = 64
 _CHUNK = 4096
 _MIX = np.random.default_rng(7).integers(1, 1 << 63, (_TOKENS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,7 +77,9 @@ def _describer(words_per_shingle: int) -> Callable[[], Callable[[list], list]]:
             names.append(xxhash.xxh64_intdigest(shingles.tobytes()))
             tokens.append(_minwise(shingles))
         table = np.array(tokens, np.uint32).reshape(-1, _TOKENS)
-        sketch = np.packbits(table & 1, axis=1, bitorder="little").view("<i8")
+        # Two bits of every token.
+        sketch = np.packbits((table[:, :, None] >> np.arange(2, dtype=np.uint32)) & 1, axis=None, bitorder="little")
+        sketch = sketch.view("<i8").reshape(-1, 2)
         ends = pa.array(np.arange(0, table.size + 1, _TOKENS, np.int32))
         return [sizes, np.array(names, np.uint64).view(np.int64), sketch[:, 0], sketch[:, 1],
                 pa.ListArray.from_arrays(ends, pa.array(table.view(np.int32).ravel()))]
@@ -94,14 +98,19 @@ def _trees(similarity: float, recall: float) -> int:
 def _close(one: str, other: str, similarity: float) -> Column:
     """Whether two sets may be similar enough, by their sizes and sketches.
 
-    Of a sketch's bits, (1 - similarity) / 2 differ on average; five standard
-    deviations more are let through.
+    Different tokens differ in three of four sketches, so that many places
+    differ at the threshold on average; five standard deviations more are let
+    through.
     """
-    share = (1 - similarity) / 2
+    share = (1 - similarity) * 3 / 4
     most = math.ceil(_TOKENS * share + 5 * math.sqrt(_TOKENS * share * (1 - share)))
-    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{one}.{s}").bitwiseXOR(F.col(f"{other}.{s}"))) for s in ("s0", "s1")])
+    differ = []
+    for part in ("s0", "s1"):
+        bits = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        differ.append(F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555))))
     size = [F.col(f"{x}.n") for x in (one, other)]
-    return (differ <= most) & (F.least(*size) >= similarity * F.greatest(*size))
+    return (differ[0] + differ[1] <= most) & (F.least(*size) >= similarity * F.greatest(*size))
 
 
 def _candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -110,37 +119,41 @@ def _candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataF
     In every node each set is first compared with the node's first one. Only
     those that are not close to it still have to be compared with all others.
     """
-    brief = F.struct("id", "n", "s0", "s1")
     trees = _trees(similarity, recall)
-    nodes = sets.select(brief.alias("x"), F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "x")
+    brief = sets.select("id", F.struct("id", "n", "s0", "s1").alias("x"))
+    nodes = sets.select("id", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
+        F.xxhash64("tree", "token").alias("node"), "id")
     links = []
     for branching in range(MAX_BRANCHINGS + 1):
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("x").alias("head")).where("size > 1")
+        heads = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("head")).where("size > 1")
         # The second key lets adaptive execution split a node that holds many sets.
-        shared = (nodes.withColumn("key", F.hash("node")).join(sizes.withColumn("key", F.hash("node")), ["node", "key"])
-                  .withColumn("near", _close("x", "head", similarity)))
-        shared = stored(shared.select("node", "x", "head", "size", "near"), "join-nodes")
-        links.append(shared.where(F.col("near") & (F.col("x.id") != F.col("head.id")))
-                     .select(F.col("x.id").alias("a"), F.col("head.id").alias("b")).distinct())
-        small = F.lit(True) if branching == MAX_BRANCHINGS else F.col("size") <= SMALL_NODE
-        far = shared.where(~F.col("near")).select("node", F.col("x").alias("y"), "size")
-        pairs = (far.where(small).withColumn("key", F.hash("node"))
-                 .join(shared.where(small).select("node", "x").withColumn("key", F.hash("node")), ["node", "key"])
+        shared = nodes.withColumn("key", F.hash("node")).join(heads.withColumn("key", F.hash("node")), ["node", "key"])
+        shared = (shared.join(brief, "id").join(brief.select(F.col("id").alias("head"), F.col("x").alias("h")), "head")
+                  .select("node", "size", "id", "head", "x", _close("x", "h", similarity).alias("near")))
+        shared = stored(shared, "join-nodes")
+        links.append(shared.where("near and id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
+        far = shared.where("not near").select("node", F.col("x").alias("y"), "size")
+        large = far.groupBy("node").agg((F.count(F.lit(1)) * F.max("size")).alias("work")).where(
+            F.lit(branching < MAX_BRANCHINGS) & (F.col("work") > SMALL_NODE ** 2))
+        large = stored(large.select("node"), "join-large-nodes")
+        pairs = (far.join(large, "node", "left_anti").withColumn("key", F.hash("node"))
+                 .join(shared.select("node", "x", "near", "head").withColumn("key", F.hash("node")), ["node", "key"])
                  .where((F.col("x.id") != F.col("y.id")) & _close("x", "y", similarity)))
-        links.append(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-        open_nodes = far.where(~small).select("node").distinct()
-        if open_nodes.isEmpty():
+        # All that are close to the first set are joined already, so a link to it stands for one to any of them.
+        other = F.when(F.col("near"), F.col("head")).otherwise(F.col("x.id"))
+        links.append(pairs.select(F.least("y.id", other).alias("a"), F.greatest("y.id", other).alias("b")).distinct())
+        if large.isEmpty():
             break
+
         # One more token for every node, and a second one for so many that 1 / similarity are taken on average.
         def child(salt: int) -> Column:
             place = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(_TOKENS - trees)) + trees
             return F.xxhash64("node", F.lit(salt), F.get("tokens", place.cast("int")))
 
         second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < 1000 * (1 / similarity - 1)
-        members = shared.join(open_nodes, "node", "left_semi").select("node", "x", F.col("x.id").alias("id"))
         chosen = F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1)))
-        nodes = members.join(sets.select("id", "tokens"), "id").select(F.explode(chosen).alias("node"), "x")
+        members = shared.select("node", "id").join(large, "node", "left_semi")
+        nodes = members.join(sets.select("id", "tokens"), "id").select(F.explode(chosen).alias("node"), "id")
     return reduce(DataFrame.union, links)
 
 
@@ -197,6 +210,8 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, wo
     members = stored(members.select("id", "doc", "text_key", "block", "parts", own.alias("part")), "join-blocks")
     texts = docs.select(F.col("id").alias("doc"), "text").withColumn("text_key", F.xxhash64("text"))
     met = members.withColumnRenamed("doc", "d").withColumnRenamed("text_key", "k")
+    if members.count() <= MAX_KEYS_SENT:
+        met = F.broadcast(met)
     found = texts.join(met, F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
     tasks = found.select("id", "part", "text", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
     keys = [F.col("block"), F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")]
