@@ -64,16 +64,16 @@ def with_lower_text(df: DataFrame, text: str = "text") -> DataFrame:
     return df.select("*", F.explode(F.array(F.lower(F.col(text)))).alias(LOWER_TEXT))
 
 
-def mentions(lowered: Column, needle: str) -> Column:
-    """Literal substring test on already lower-cased text (``%`` and ``_`` are literal)."""
-    return lowered.contains(F.lit(needle))
-
-
 def _matching(lowered: Column, rules: list[KeywordRule]) -> Column:
-    """The rules, in the given order, whose needle the text contains; null for a null text."""
+    """The rules, in the given order, whose needle the text contains; null for a null text.
+
+    The text is bound to a name outside the test of the rules, so it is
+    lower-cased once however many there are.
+    """
     table = json.dumps([{"priority": r.priority, "label": r.label, "needle": r.needle} for r in rules])
     constant = F.from_json(F.lit(table), "array<struct<priority:int,label:string,needle:string>>")
-    return F.when(lowered.isNotNull(), F.filter(constant, lambda rule: lowered.contains(rule["needle"])))
+    found = F.transform(F.array(lowered), lambda text: F.filter(constant, lambda rule: text.contains(rule["needle"])))
+    return F.when(lowered.isNotNull(), F.get(found, F.lit(0)))
 
 
 def keyword_label(text: Column | str, rules: list[KeywordRule], lowered: bool = False) -> Column:

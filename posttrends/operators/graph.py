@@ -152,7 +152,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
-    return ranks.select(F.col("v").alias("account"), F.col("r").alias("rank"))
+    result = stored(ranks.select(F.col("v").alias("account"), F.col("r").alias("rank")), "ranks")
+    held.unpersist()
+    return result
 
 
 def author_top_hashtags(parsed: DataFrame, k: int = 3) -> DataFrame:

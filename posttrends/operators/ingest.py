@@ -1,7 +1,7 @@
 """Feed lines -> admitted messages -> posts and hashtags rows.
 
-Each line is parsed once; malformed lines are flagged, never fatal. Every step is a narrow
-projection or filter, so ingest runs with no shuffle.
+Each line is parsed once, into a variant value; malformed lines are flagged, never fatal.
+Every step is a narrow projection or filter, so ingest runs with no shuffle.
 """
 
 from __future__ import annotations
@@ -20,52 +20,61 @@ REASONS = ("broken_json", "not_a_post", "no_author", "no_time", "bad_time", "no_
 NOTICES = ("delete", "limit")
 
 
-def _message(value: Column) -> Column:
-    """The message fields of a line, null when it is no JSON object.
+def _message(parsed: Column) -> Column:
+    """The message fields of a parsed line; a member of an unexpected type is missing but does not spoil the rest."""
+    def text(path: str) -> Column:
+        return F.try_variant_get(parsed, f"$[0].{path}", "string")
 
-    Objects inside the message are first taken as text and parsed by
-    themselves, so a member of an unexpected type is missing but does not
-    spoil the rest.
+    user, tweet, entities = (F.try_variant_get(parsed, f"$[0].{name}", "map<string,variant>")
+                             for name in ("user", "extended_tweet", "entities"))
+    return F.struct(
+        text("id_str").alias("id_str"), text("timestamp_ms").alias("timestamp_ms"),
+        F.when(user.isNotNull(), F.struct(text("user.id_str").alias("id_str"),
+                                          text("user.screen_name").alias("screen_name"))).alias("user"),
+        text("text").alias("text"), text("lang").alias("lang"),
+        F.when(tweet.isNotNull(), F.struct(text("extended_tweet.full_text").alias("full_text"))).alias("extended_tweet"),
+        F.when(entities.isNotNull(), F.struct(
+            F.try_variant_get(parsed, "$[0].entities.hashtags", "array<struct<text:string>>").alias("hashtags")))
+        .alias("entities"),
+        text("delete.status.id_str").alias("withdraws"))
+
+
+def _once(name: str, value: Column) -> list[Column | str]:
+    """All columns and ``value`` as ``name``, from a one-element generator.
+
+    Filters and projections on the new column are not pushed beneath a
+    generator, so the value is computed once per row, however often it is used.
     """
-    strict = {"allowSingleQuotes": "false"}
-    top = F.from_json(value, "struct<id_str:string,timestamp_ms:string,user:string,text:string,lang:string,"
-                             "extended_tweet:string,entities:string,broken:string>",
-                      {**strict, "columnNameOfCorruptRecord": "broken"})
-    entities = F.from_json(top["entities"], "struct<hashtags:string>", strict)
-    return F.when(top["broken"].isNull() & value.isNotNull(), F.struct(
-        top["id_str"].alias("id_str"), top["timestamp_ms"].alias("timestamp_ms"),
-        F.from_json(top["user"], "struct<id_str:string,screen_name:string>", strict).alias("user"),
-        top["text"].alias("text"), top["lang"].alias("lang"),
-        F.from_json(top["extended_tweet"], "struct<full_text:string>", strict).alias("extended_tweet"),
-        F.when(top["entities"].isNotNull(), F.struct(
-            F.from_json(entities["hashtags"], "array<struct<text:string>>", strict).alias("hashtags"))).alias("entities")))
+    return ["*", F.explode(F.array(value)).alias(name)]
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add ``msg`` (the parsed message) and ``reason`` (null when admitted).
 
-    The message is produced by a one-element generator: filters on its
-    fields cannot be pushed beneath a generator, so each line is parsed
-    exactly once. A plain projection would let the optimizer copy the
-    ``from_json`` call into every pushed-down filter term.
+    Each line is parsed once. It is parsed in brackets: whatever follows its
+    first object is then an error or a second element. Lines that are no single
+    object have a null message.
     """
-    parsed = lines.select("*", F.explode(F.array(_message(F.col("value")))).alias("msg"))
-    return parsed.withColumn("reason", rejection_reason(F.col("msg"), F.col("value")))
+    value = F.col("value")
+    tree = lines.select(*_once("tree", F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
+    white = F.lit(" \t\n\r")
+    one_object = (F.startswith(F.ltrim(value, white), F.lit("{")) & F.endswith(F.rtrim(value, white), F.lit("}"))
+                  & F.try_variant_get("tree", "$[0]", "variant").isNotNull()
+                  & F.try_variant_get("tree", "$[1]", "variant").isNull())
+    parsed = tree.select(*_once("msg", F.when(one_object, _message(F.col("tree")))))
+    return parsed.withColumn("reason", rejection_reason(F.col("msg"), F.col("value"))).drop("tree")
 
 
 def rejection_reason(msg: Column, value: Column) -> Column:
     """First failed admission test, or null for an admitted post message."""
     user = msg["user"]
     ts = msg["timestamp_ms"]
-    # from_json stops after the first complete object; inside brackets, anything
-    # that follows it is an error or a further element.
-    one_object = value.rlike(r"^[ \t\n\r]*\{") & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
     no_author = user.isNull() | user["id_str"].isNull() | user["screen_name"].isNull()
     bad_time = ~ts.rlike(r"^[0-9]+\z")
     complete = ~no_author & ts.isNotNull() & ~bad_time & msg["text"].isNotNull()
     notice = F.arrays_overlap(F.json_object_keys(value), F.array(*[F.lit(n) for n in NOTICES]))
     return (
-        F.when(msg.isNull() | ~F.coalesce(one_object, F.lit(False)), F.lit("broken_json"))
+        F.when(msg.isNull(), F.lit("broken_json"))
         .when(complete, F.lit(None).cast("string"))
         .when(notice, F.lit("not_a_post"))
         .when(no_author, F.lit("no_author"))
@@ -200,6 +209,5 @@ def dedup_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS) -> DataFra
 
 def withdrawn_messages(parsed: DataFrame) -> DataFrame:
     """Ids of the messages that a delete notice of the feed withdraws: (id_str)."""
-    notices = parsed.where(F.coalesce("reason", F.lit("ok")) != "broken_json")
-    ids = notices.select(F.get_json_object("value", "$.delete.status.id_str").alias("id_str"))
+    ids = parsed.select(F.col("msg.withdraws").alias("id_str"))
     return ids.where(F.col("id_str").isNotNull()).distinct()
