@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from posttrends.operators import activity as A
+from posttrends.operators import digest as D
 from posttrends.operators import graph as G
 from posttrends.operators import keywords as K
 from posttrends.operators import trends as TR
 from posttrends.operators.counts import hashtag_counts, user_counts, word_counts
+from posttrends.operators.keyword_index import hashtags_as_keywords as count_mentioning_posts
 from posttrends.operators.ingest import language_shares, parse_feed, to_hashtags
 from posttrends.operators.store import hourly_counts
 from posttrends.session import work_dir
@@ -234,3 +236,23 @@ def keyword_context_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each word goes with each tracked keyword."""
     return K.keyword_context_words(read_posts(spark, tables_dir), keyword_rules(spark, tables_dir),
                                    stop_words(spark, tables_dir))
+
+
+def hashtags_as_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posts write about each hashtag, tagged or not."""
+    return count_mentioning_posts(read_posts(spark, tables_dir), read_hashtags(spark, tables_dir))
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hashtags whose authors overlap most with those of each hashtag."""
+    return D.related_hashtags(to_hashtags(parse_feed(read_feed_lines(spark, tables_dir)), extra=("user_id",)))
+
+
+def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and authors by hour, language and keyword, with every subtotal."""
+    return D.activity_cube(parse_feed(read_feed_lines(spark, tables_dir)), keyword_rules(spark, tables_dir))
+
+
+def hourly_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the posts of ten authors that best match its top words."""
+    return D.hourly_digest(read_posts(spark, tables_dir), stop_words(spark, tables_dir))

@@ -10,10 +10,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+# A file that starts with this line continues the common table expressions of shared/feed_rows.sql.
+USES_FEED = "-- Uses the rows of the feed.\n"
+
+
 def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL for every job that has one."""
-    out = {}
-    for entry in resources.files("posttrends.plans").joinpath("sql").iterdir():
+    folder = resources.files("posttrends.plans").joinpath("sql")
+    feed, out = folder.joinpath("shared", "feed_rows.sql").read_text(encoding="utf-8"), {}
+    for entry in folder.iterdir():
         if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+            sql = entry.read_text(encoding="utf-8")
+            out[entry.name[:-4]] = feed + sql if sql.startswith(USES_FEED) else sql
     return dict(sorted(out.items()))
