@@ -1,6 +1,8 @@
 """Approximate reports for very large captures: bounded memory, one pass.
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``),
+* distinct authors over any span of hours come from one stored theta sketch
+  per hour; sketches can be merged and intersected later,
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
 * heavy-hitter hashtags use Spark's frequent-items sketch (``approx_top_k``),
 * keyword shares come from a Bernoulli sample.
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.keywords import KeywordRule, keyword_label
@@ -22,6 +24,8 @@ from posttrends.operators.reports import REPORT_HOURS, in_report_period
 # Relative standard deviation of the distinct-count sketches; 1% keeps every
 # estimate well inside a 5% error band.
 DISTINCT_RSD = 0.01
+# Theta sketches keep up to 2^14 hashes (128 KB), for a relative standard deviation below 0.8%.
+THETA_LG_ENTRIES = 14
 # Rank accuracy of the quantile sketches: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -31,6 +35,34 @@ def approx_active_authors_hourly(posts: DataFrame, hours: int = REPORT_HOURS) ->
             .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("authors_est")))
 
 
+def author_sketches(posts: DataFrame, by: str = "hour") -> DataFrame:
+    """One theta sketch of the authors per value of ``by``: a small table that answers later questions."""
+    return posts.groupBy(by).agg(F.theta_sketch_agg("user_id", THETA_LG_ENTRIES).alias("authors"))
+
+
+def authors_any_span(sketches: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
+    """(from_hour, to_hour, authors_est) for every span of hours 0..hours-1, from stored hourly sketches.
+
+    Spans that start at the same hour are running unions, so each sketch is
+    merged once per start.
+    """
+    spark = sketches.sparkSession
+    grid = spark.range(hours).select(F.col("id").cast("int").alias("to_hour")).join(
+        sketches.select(F.col("hour").alias("to_hour"), "authors"), "to_hour", "left")
+    starts = grid.select(F.explode(F.sequence(F.lit(0), "to_hour")).alias("from_hour"), "to_hour", "authors")
+    running = Window.partitionBy("from_hour").orderBy("to_hour").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.theta_union_agg("authors", THETA_LG_ENTRIES).over(running)
+    return starts.select("from_hour", "to_hour", F.coalesce(F.theta_sketch_estimate(merged), F.lit(0)).cast("double")
+                         .alias("authors_est"))
+
+
+def shared_authors(sketches: DataFrame, by: str, one: str, other: str) -> float:
+    """Estimated authors that two rows of a sketch table have in common, such as two hashtags."""
+    rows = sketches.where(F.col(by).isin(one, other) if one != other else F.col(by) == one)
+    both = rows.agg(F.count(F.lit(1)).alias("n"), F.theta_sketch_estimate(F.theta_intersection_agg("authors")).alias("est")).first()
+    return float(both["est"] or 0) if both["n"] == len({one, other}) else 0.0
+
+
 def approx_distinct_words_hourly(posts: DataFrame, stop: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
     rows = word_rows(in_report_period(posts.select("hour", "text"), hours), stop, keep=("hour",))
     return rows.groupBy("hour").agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("words_est"))

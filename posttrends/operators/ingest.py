@@ -103,10 +103,16 @@ def raw_best_text() -> Column:
     return best_text(F.col("msg.extended_tweet.full_text"), F.col("msg.text"))
 
 
+def _names(line: str | tuple[str, ...]) -> tuple[str, ...]:
+    return (line,) if isinstance(line, str) else line
+
+
 def to_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, legacy: bool = False,
-             with_id: bool = False) -> DataFrame:
+             with_id: bool = False, line: str | tuple[str, ...] = "line_id") -> DataFrame:
     """One post row per admitted line: author, cleaned text, hour, time.
 
+    ``line`` names the columns that tell where a row came from.
+
     ``legacy`` reproduces the collector's original admission, which lost
     messages without extended_tweet or entities and messages with any tag.
     """
@@ -115,7 +121,7 @@ def to_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, legacy: bool
         tags = F.col("msg.entities.hashtags")
         rows = rows.where(tags.isNull() | (F.size(tags) == 0))
     rows = message_time(rows, origin_ms)
-    cols = [F.col("line_id")]
+    cols = [F.col(c) for c in _names(line)]
     if with_id:
         cols.append(F.col("msg.id_str").alias("id_str"))
     cols += [
@@ -129,21 +135,21 @@ def to_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, legacy: bool
 
 
 def to_hashtags(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS, legacy: bool = False,
-                extra: tuple[str, ...] = ()) -> DataFrame:
+                extra: tuple[str, ...] = (), line: str | tuple[str, ...] = "line_id") -> DataFrame:
     """One row per element of entities.hashtags of an admitted line, repeats kept.
 
     ``pos`` is the 1-based array position; elements with a null text give no
     row. ``extra`` names further columns to carry: ``user_id``, ``id_str``.
     """
     rows = message_time(admitted(parsed, legacy), origin_ms)
-    carried = [F.col("line_id"), F.col("hour"), F.col("timestamp_ms")]
+    carried = [*map(F.col, _names(line)), F.col("hour"), F.col("timestamp_ms")]
     if "user_id" in extra:
         carried.append(F.col("msg.user.id_str").alias("user_id"))
     if "id_str" in extra:
         carried.append(F.col("msg.id_str").alias("id_str"))
     exploded = rows.select(*carried, F.posexplode(F.col("msg.entities.hashtags")).alias("p0", "tag"))
     return (exploded.where(F.col("tag.text").isNotNull())
-            .select("line_id", (F.col("p0") + 1).cast("int").alias("pos"),
+            .select(*_names(line), (F.col("p0") + 1).cast("int").alias("pos"),
                     F.col("tag.text").alias("hashtag"), "hour", "timestamp_ms",
                     *extra))
 

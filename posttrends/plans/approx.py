@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from posttrends.operators import approx as X
+from posttrends.session import work_dir
 from posttrends.sources.tables import keyword_rules, read_hashtags, read_posts, stop_words
 
 
@@ -13,6 +14,17 @@ def approx_active_authors_hourly(spark: SparkSession, tables_dir: str) -> DataFr
     return X.approx_active_authors_hourly(read_posts(spark, tables_dir))
 
 
+def approx_authors_any_span(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct authors of every span of hours 0-23.
+
+    The hourly author sketches are written to ``out_dir``; spans are answered
+    from them without reading posts again.
+    """
+    path = out_dir or work_dir(spark, "author_sketches")
+    X.author_sketches(read_posts(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return X.authors_any_span(spark.read.schema("hour int, authors binary").parquet(path))
+
+
 def approx_distinct_words_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct non-stop words per hour 0-23."""
     return X.approx_distinct_words_hourly(read_posts(spark, tables_dir), stop_words(spark, tables_dir))

@@ -12,6 +12,8 @@ from posttrends.operators import ingest as I
 from posttrends.plans.publish import publish_table
 from posttrends.schemas import (
     DEDUP_POSTS_SCHEMA,
+    FILE_HASHTAGS_SCHEMA,
+    FILE_POSTS_SCHEMA,
     HASHTAGS_SCHEMA,
     INGESTED_HASHTAGS_SCHEMA,
     INGESTED_POSTS_SCHEMA,
@@ -20,6 +22,7 @@ from posttrends.schemas import (
 )
 from posttrends.session import work_dir
 from posttrends.sources.csv import read_hashtags_csv, read_posts_csv, write_hashtags_csv, write_posts_csv
+from posttrends.sources.feed_files import read_feed_files
 from posttrends.sources.stored import stored
 from posttrends.sources.tables import (
     read_feed_lines,
@@ -79,6 +82,15 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str
     }
 
 
+def load_feed_files(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
+    """Append the messages of raw feed files, plain or gzip-compressed, to the posts and hashtags tables."""
+    parsed = I.parse_feed(read_feed_files(spark, folder))
+    write_partitioned(I.to_posts(parsed, line="batch_file"), f"{out_dir}/posts")
+    write_partitioned(I.to_hashtags(parsed, line="batch_file"), f"{out_dir}/hashtags")
+    return {"posts": read_partitioned(spark, f"{out_dir}/posts", FILE_POSTS_SCHEMA),
+            "hashtags": read_partitioned(spark, f"{out_dir}/hashtags", FILE_HASHTAGS_SCHEMA)}
+
+
 def ingest_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the full ingest and return the quarantine table: every rejected
     line with the first reason it failed."""

@@ -37,9 +37,6 @@ STOP_WORDS_SCHEMA = T.StructType([
     T.StructField("lang", T.StringType()),
 ])
 
-POST_COLUMNS = ["user_id", "username", "text", "hour", "timestamp_ms"]
-HASHTAG_COLUMNS = ["hashtag", "hour", "timestamp_ms"]
-
 # Tables written by the ingest jobs: the stored columns plus the source line.
 INGESTED_POSTS_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType())] + list(POSTS_SCHEMA.fields)
@@ -60,3 +57,8 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
+# The same tables when loaded from raw files, whose lines have no number.
+FILE_POSTS_SCHEMA = T.StructType([T.StructField("batch_file", T.StringType())] + list(POSTS_SCHEMA.fields))
+FILE_HASHTAGS_SCHEMA = T.StructType(
+    [T.StructField("batch_file", T.StringType())] + list(INGESTED_HASHTAGS_SCHEMA.fields[1:])
+)

@@ -20,6 +20,8 @@ the same checkpoint resumes exactly where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from posttrends.operators.counts import without_stop_words
 from posttrends.operators.ingest import admitted, parse_feed, to_hashtags, to_posts
 from posttrends.operators.ranking import by_count, top_k_per
 from posttrends.session import CAPTURE_START_MS
+from posttrends.sources.feed_files import stream_feed_files
 from posttrends.sources.landing import stream_landed
 
 DEDUP_WINDOW = "24 HOURS"
@@ -43,6 +46,13 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                  available_now: bool = True, interval: str | None = None, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch to ``write`` with its number, which a batch that is run again keeps."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -56,9 +66,24 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir
                  origin_ms: int = CAPTURE_START_MS, available_now: bool = True,
                  interval: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the posts and hashtags ingest queries; returns both handles."""
-    parsed = parse_feed(stream_landed(spark, landing, max_files_per_trigger))
+    return _start_tables(stream_landed(spark, landing, max_files_per_trigger), "line_id", out_dir, checkpoint_dir,
+                         origin_ms, available_now, interval)
+
+
+def start_file_ingest(spark: SparkSession, folder: str, out_dir: str, checkpoint_dir: str,
+                      origin_ms: int = CAPTURE_START_MS, available_now: bool = True,
+                      interval: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The same for a folder into which raw feed files land."""
+    return _start_tables(stream_feed_files(spark, folder, max_files_per_trigger), "batch_file", out_dir, checkpoint_dir,
+                         origin_ms, available_now, interval)
+
+
+def _start_tables(lines: DataFrame, line: str, out_dir: str, checkpoint_dir: str, origin_ms: int, available_now: bool,
+                  interval: str | None) -> list[StreamingQuery]:
+    parsed = parse_feed(lines)
     queries = []
-    for name, rows in (("posts", to_posts(parsed, origin_ms)), ("hashtags", to_hashtags(parsed, origin_ms))):
+    for name, rows in (("posts", to_posts(parsed, origin_ms, line=line)),
+                       ("hashtags", to_hashtags(parsed, origin_ms, line=line))):
         writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("hour")
                   .option("checkpointLocation", f"{checkpoint_dir}/{name}")
                   .queryName(f"ingest_{name}_{abs(hash(out_dir)) % 10**8}"))
@@ -77,10 +102,7 @@ def _changelog_writer(path: str):
 def start_live_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                       interval: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a changelog folder."""
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(_changelog_writer(out_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now, interval).start()
+    return start_batches(counts, _changelog_writer(out_dir), checkpoint_dir, available_now, interval, mode="update")
 
 
 def _latest(log: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -215,9 +237,8 @@ def start_dedup(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir:
         posts = to_posts(batch, origin_ms, with_id=True).join(surplus.select("line_id"), "line_id", "left_anti")
         posts.write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = (parse_feed(stream_landed(spark, landing, max_files_per_trigger)).writeStream
-              .foreachBatch(write).option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now, interval).start()
+    lines = parse_feed(stream_landed(spark, landing, max_files_per_trigger))
+    return start_batches(lines, write, checkpoint_dir, available_now, interval)
 
 
 # Watermarked hourly counts -----------------------------------------------------------

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from posttrends.operators import approx as X
 from posttrends.operators.counts import word_rows
+from posttrends.plans import approx as plans
 from posttrends.sources.tables import keyword_rules, read_hashtags, read_posts, stop_words
 
 
@@ -57,3 +58,22 @@ def test_sampled_shares_within_bound(spark, odd_dir):
         p = exact.get(r.keyword, 0.0)
         bound = 4 * (p * (1 - p) / (0.1 * n)) ** 0.5 + 1 / (0.1 * n)
         assert abs(r.share_est - p) <= bound
+
+
+def test_authors_of_any_span(spark, small_dir):
+    rows = read_posts(spark, small_dir).select("hour", "user_id").distinct().collect()
+    by_hour = {h: {r.user_id for r in rows if r.hour == h} for h in range(24)}
+    got = {(r.from_hour, r.to_hour): r.authors_est for r in plans.approx_authors_any_span(spark, small_dir).collect()}
+    assert len(got) == 300
+    for (lo, hi), estimate in got.items():
+        exact = len(set().union(*(by_hour[h] for h in range(lo, hi + 1))))
+        assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_author_sketches_of_empty_hours_and_intersections(spark):
+    posts = spark.createDataFrame([(3, f"u{i % 900}") for i in range(1800)] + [(5, f"u{i}") for i in range(600, 1600)],
+                                  "hour int, user_id string")
+    sketches = X.author_sketches(posts)
+    got = {(r.from_hour, r.to_hour): r.authors_est for r in X.authors_any_span(sketches).collect()}
+    assert got[0, 2] == 0 and got[3, 3] == 900 and got[4, 23] == 1000 and got[0, 23] == 1600
+    assert X.shared_authors(sketches, "hour", 3, 5) == 300 and X.shared_authors(sketches, "hour", 3, 9) == 0
