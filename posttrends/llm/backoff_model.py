@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posttrends.llm.batches import text_bytes
+from posttrends.llm.batches import text_bytes, tidy
 from posttrends.llm.splits import held_out
 from posttrends.sources.stored import stored
 from posttrends.sources.tables import table_path
@@ -116,7 +116,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
-    return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(tidy(run), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def build_vocabulary(word_counts: DataFrame, symbols: int = SYMBOLS) -> Vocabulary:
@@ -246,8 +246,8 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         if parts:
             yield rows(parts)
 
-    blocks = texts.select("text").mapInArrow(count, _PAIR_TABLE)
-    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _PAIR_TABLE)
+    blocks = texts.select("text").mapInArrow(tidy(count), _PAIR_TABLE)
+    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(tidy(merge), _PAIR_TABLE)
 
 
 def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -335,7 +335,7 @@ def fit_pairs(pair_table: DataFrame, vocabulary: Vocabulary) -> PairModel:
                 yield pa.RecordBatch.from_arrays([pa.array(r), pa.array(n)], names=["r", "n"])
 
     n = np.zeros(MAX_TALLIED + 1)
-    tallied = pair_table.select("counts").mapInArrow(tally, "r long, n long")
+    tallied = pair_table.select("counts").mapInArrow(tidy(tally), "r long, n long")
     for row in tallied.groupBy("r").agg(F.sum("n").alias("n")).collect():
         n[row.r] = row.n
     factors = good_turing(np.append(n[:MAX_DISCOUNTED + 2], n[MAX_DISCOUNTED + 2:].sum()))
@@ -351,7 +351,7 @@ def fit_pairs(pair_table: DataFrame, vocabulary: Vocabulary) -> PairModel:
                 yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *map(pa.array, sums)], names=list("habc"))
 
     totals, backoff = np.ones(len(vocabulary.counts)), np.zeros(len(vocabulary.counts))
-    sums = pair_table.mapInArrow(add, "h long, a double, b double, c double").groupBy("h").agg(*map(F.sum, "abc")).collect()
+    sums = pair_table.mapInArrow(tidy(add), "h long, a double, b double, c double").groupBy("h").agg(*map(F.sum, "abc")).collect()
     if sums:
         names, *values = (np.array(column) for column in zip(*sums, strict=True))
         totals[names], weight = _normalise(*values)
@@ -367,7 +367,7 @@ def fit_pairs(pair_table: DataFrame, vocabulary: Vocabulary) -> PairModel:
                 gains = np.log10(_discounted(counts[at], factors) / totals[context] / vocabulary.shares(word_counts[at]))
                 yield _batch("keys binary, gains binary", _keys(contexts[at], words[at]), gains)
 
-    picked = pair_table.mapInArrow(pick, "keys binary, gains binary").collect()
+    picked = pair_table.mapInArrow(tidy(pick), "keys binary, gains binary").collect()
     if picked:
         keys = np.concatenate([np.frombuffer(row["keys"], np.uint64) for row in picked])
         order = np.argsort(keys)
@@ -467,10 +467,10 @@ def _pair_scores(docs: DataFrame, pair_table: DataFrame, vocabulary: Vocabulary,
     known = pair_table.select(
         "bucket", F.lit(False).alias("asks"), F.lit(None).cast("long").alias("home"), "contexts", "words", "counts",
         "word_counts", *(absent.alias(name) for name in ("places", "doc_ids", "sums")))
-    met = known.unionByName(docs.select("doc_id", "text").mapInArrow(ask, _LOOKUPS))
-    answers = met.repartition("bucket").sortWithinPartitions("bucket", "asks").mapInArrow(answer, _ANSWERS)
+    met = known.unionByName(docs.select("doc_id", "text").mapInArrow(tidy(ask), _LOOKUPS))
+    answers = met.repartition("bucket").sortWithinPartitions("bucket", "asks").mapInArrow(tidy(answer), _ANSWERS)
     return answers.repartition("home").sortWithinPartitions("home").mapInArrow(
-        gather, "doc_id long, n_tokens double, n_known double, base double, score double")
+        tidy(gather), "doc_id long, n_tokens double, n_known double, base double, score double")
 
 
 def _rare_word_scores(docs: DataFrame, word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -491,7 +491,7 @@ def _rare_word_scores(docs: DataFrame, word_counts: DataFrame, vocabulary: Vocab
     factors = F.array(*[F.lit(float(f)) for f in vocabulary.factors], F.lit(1.0))
     factor = F.get(factors, F.least("n", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
     share = F.coalesce(F.col("n") * factor, F.lit(vocabulary.unseen)) / F.lit(vocabulary.total)
-    rare = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, word binary, times long")
+    rare = docs.select("doc_id", "text").mapInArrow(tidy(run), "doc_id long, word binary, times long")
     return (rare.join(word_counts, "word", "left").groupBy("doc_id").agg(
         F.lit(0.0).alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).cast("double").alias("n_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),

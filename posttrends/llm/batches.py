@@ -7,6 +7,7 @@ anything else. ``bytes.lower()`` lower-cases A-Z and nothing else.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,43 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 TextFunction = Callable[[list], list]
+ArrowFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# What tasks of a worker process hand on to each other, and whether the present task uses it.
+_held: dict = {}
+_used: list = []
+
+
+def held_by_worker(make: Callable, *args: object) -> object:
+    """``make(*args)``, kept for later tasks of the worker until a task comes that does not ask for it."""
+    key = (make.__qualname__, args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    _used.append(key)
+    return _held[key]
+
+
+def tidy(run: ArrowFunction) -> ArrowFunction:
+    """The same function for a task that leaves no memory behind but what ``held_by_worker`` keeps.
+
+    Workers live on from stage to stage; memory that a task has freed would
+    otherwise stay with its process and add up to what others need.
+    """
+    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _used.clear()
+        try:
+            for batch in run(batches):
+                if not _used:
+                    _held.clear()
+                yield batch
+        finally:
+            pa.default_memory_pool().release_unused()
+            # Of the GNU C library; others return freed memory by themselves.
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return whole
 
 
 def text_bytes(column: pa.Array) -> list:
@@ -48,4 +86,4 @@ def add_text_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
                    for n, v in zip(names, values, strict=True))],
                 names=kept_names + names)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(tidy(run), schema)

@@ -16,7 +16,6 @@ encodings, so one path stays finite.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Callable
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from posttrends.llm.batches import add_text_columns
+from posttrends.llm.batches import add_text_columns, held_by_worker
 from posttrends.sources.tables import table_path
 
 MARK = "▁"
@@ -190,15 +189,9 @@ class PieceTransducer:
         return spelled.decode("utf-8", "replace")[1:]
 
 
-@functools.cache
-def _transducer(model_file: str) -> PieceTransducer:
-    """One per worker process, so that its tasks share the words already encoded."""
-    return PieceTransducer(model_file)
-
-
 def _encoder(model_file: str) -> Callable[[], Callable[[list], list]]:
     def make() -> Callable[[list], list]:
-        transducer = _transducer(model_file)
+        transducer = held_by_worker(PieceTransducer, model_file)
 
         def encode(texts: list) -> list:
             ids, restored = [], []

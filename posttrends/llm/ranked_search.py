@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posttrends.llm.batches import add_text_columns
+from posttrends.llm.batches import add_text_columns, tidy
 from posttrends.operators.ranking import top_k_per
 from posttrends.sources.stored import stored
 from posttrends.sources.tables import table_path
@@ -206,7 +206,7 @@ def _search(docs: DataFrame, queries: list[tuple[int, list[bytes]]], top: int) -
 
     norm = F.expr(f"10 + (90 * n_terms * {n_docs}L) div {max(all_terms, 1)}L")
     return (vectors.where((F.size("codes") > 0) & F.col("id").isNotNull()).select("id", norm.alias("norm"), "codes", "tfs")
-            .mapInArrow(run, "query long, id long, score long"))
+            .mapInArrow(tidy(run), "query long, id long, score long"))
 
 
 def best_documents(docs: DataFrame, queries: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -9,7 +9,6 @@ any stretch inside one, is decoded without touching the rest.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from array import array
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from posttrends.llm.batches import text_bytes
+from posttrends.llm.batches import held_by_worker, text_bytes, tidy
 from posttrends.session import work_dir
 from posttrends.sources.tables import table_path
 
@@ -54,7 +53,6 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size()
         # The vocabulary writes the space byte as this letter.
@@ -90,12 +88,6 @@ class CachedEncoder:
         return self._encode(first) + b"".join(map(self.known.__getitem__, rest))
 
 
-@functools.cache
-def _encoder(tokenizer_file: str) -> CachedEncoder:
-    """One per worker process, so that its tasks share the words already encoded."""
-    return CachedEncoder(tokenizer_file)
-
-
 class Grammar(NamedTuple):
     base: int  # symbols from here on are rules
     rules: np.ndarray  # two symbols each
@@ -180,7 +172,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     schema = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = held_by_worker(CachedEncoder, tokenizer_file)
         block = start = held = 0
         doc_ids: list[int] = []
         encoded: list[bytes] = []
@@ -197,7 +189,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     ordered = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(run, BLOCK_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(tidy(run), BLOCK_SCHEMA).write.parquet(path)
 
 
 def _grammar(row: dict) -> Grammar:
@@ -262,7 +254,7 @@ def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> Da
                      pa.array(values, kind)], names=["doc_id", "start", "n_tokens", value])
 
     return blocks.join(starts, "shard").mapInArrow(
-        run, f"doc_id long, start long, n_tokens long, {value} {'long' if digest else 'binary'}")
+        tidy(run), f"doc_id long, start long, n_tokens long, {value} {'long' if digest else 'binary'}")
 
 
 def token_file_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
