@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posttrends.llm.batches import add_text_columns, text_bytes
+from posttrends.llm.batches import add_text_columns, text_bytes, tidy
 from posttrends.llm.splits import held_out
+from posttrends.sources.stored import stored
 from posttrends.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -57,7 +58,9 @@ _SAME_SCRIPT = {12: 0, 13: 1, 19: 10, 21: 17}
 _SCRIPT_OF = np.array([_SAME_SCRIPT.get(i, i) for i in range(len(SCRIPT_STARTS))])
 
 _BUCKETS = 1 << 16
-_NOT_LETTERS = re.compile(r"[^\w\n]+|[\d_]+")
+# Signs such as fractions and circled numbers are part of words to regular expressions, but no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NOT_LETTERS = re.compile(rf"[^\w\n]+|[\d_{_NUMBER_SIGNS}]+")
 _CACHED_WORDS = 400_000
 _IMPOSSIBLE = -1e4
 
@@ -105,10 +108,11 @@ def learn_languages(texts: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -
     bounded by the number of languages times that of trigram buckets.
     """
     texts = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = texts.groupBy("lang").agg((F.lit(float(max_texts)) / F.count(F.lit(1))).alias("share"))
+    # Written first, so that Spark sees how small the table is and samples texts where they are.
+    sizes = stored(texts.groupBy("lang").agg((F.lit(float(max_texts)) / F.count(F.lit(1))).alias("share")), "language-sizes")
     chosen = texts.join(sizes, "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text")
-    table = (chosen.mapInArrow(_count_trigrams, "lang string, kind string, key long, n long")
+    table = (chosen.mapInArrow(tidy(_count_trigrams), "lang string, kind string, key long, n long")
              .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(table["lang"].unique(), key=lambda name: name.encode())
     counts = {"bucket": np.zeros((_BUCKETS, len(languages))), "script": np.zeros((len(SCRIPT_STARTS), len(languages)))}
@@ -156,16 +160,17 @@ def _cheapest_labels(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     Texts must be ordered by falling length, so those that still have words
     are always the first ones.
     """
-    labels = np.zeros(len(codes), np.int8)
+    number = np.min_scalar_type(scores.shape[1])
+    labels = np.zeros(len(codes), number)
     if not len(codes):
         return labels
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
     total = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    own, came_from = np.arange(scores.shape[1], dtype=np.int8), []
+    own, came_from = np.arange(scores.shape[1], dtype=number), []
     for step, m in enumerate(active):
         so_far = total[:m]
         switched = so_far.max(axis=1, keepdims=True) - penalty
-        came_from.append(np.where(so_far >= switched, own, so_far.argmax(axis=1)[:, None].astype(np.int8)))
+        came_from.append(np.where(so_far >= switched, own, so_far.argmax(axis=1)[:, None].astype(number)))
         best = np.maximum(so_far, switched)
         best += scores[codes[starts[:m] + step]]
         total[:m] = best - best.max(axis=1, keepdims=True)
