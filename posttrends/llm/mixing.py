@@ -90,10 +90,13 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         sums = sums.withColumn("until", F.sum("words").over(running))
         ends = (sums.where((F.col("until") > F.col("rest")) & (F.col("until") - F.col("words") <= F.col("rest")))
                 .select("source", (F.col("rest") - F.col("until") + F.col("words")).alias("rest"), "range", "words"))
+        # Written, so that Spark sees how small it is and does not deal documents out by source.
+        ends = stored(ends, "mix-ends")
     cuts = ends.select(F.col("source").alias("end_source"),
                        (F.col("range") + (2 * F.col("rest") >= F.col("words")).cast("long")).alias("cut"))
-    return (targets.join(cuts, targets.source.eqNullSafe(cuts.end_source), "left")
-            .select("source", "source_size", "target", "passes", F.coalesce("cut", F.lit(0)).alias("cut")))
+    cut = F.when(F.col("target") > F.col("passes") * F.col("source_size"), F.col("cut"))
+    return stored(targets.join(cuts, targets.source.eqNullSafe(cuts.end_source), "left")
+                  .select("source", "source_size", "target", "passes", F.coalesce(cut, F.lit(0)).alias("cut")), "mix-cuts")
 
 
 def with_copies(docs: DataFrame, cuts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +118,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     """The mixed corpus: each document as often as the mix takes it, with its columns as they were."""
     sizes = document_sizes(docs)
     cuts = source_cuts(sizes, source_targets(sizes, weights, total_share, max_passes))
-    chosen = with_copies(docs, stored(cuts, "mix-cuts")).where("copies > 0")
+    chosen = with_copies(docs, cuts).where("copies > 0")
     return (chosen.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 

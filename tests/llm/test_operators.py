@@ -127,7 +127,6 @@ def test_token_files_round_trip(spark, docs, scratch):
 
     file = f"{TOKENIZERS}/byte_bpe_50k.json"
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     odd = [(100, "a  b \n c"), (101, "<|endoftext|> x"), (102, " lead"), (103, "don't  stop "), (104, "a  b"), (104, "again")]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     token_files.write_token_files(rows, f"{scratch}/ids", file)
@@ -307,8 +306,37 @@ def test_encoders_agree_with_their_libraries():
              "=" * 70 + " ----- .....", "ab" * 300, "x" * 3000, "the unbelievable internationalisation of thethethe"]
     tokens, pieces = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     library = Tokenizer.from_file(tokens)
-    library.encode_special_tokens = True
     encoder, transducer, model = CachedEncoder(tokens), PieceTransducer(pieces), SentencePieceProcessor(model_file=pieces)
     for text in texts:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(transducer.encode(text), "<i4").tolist() == model.encode(text)
+
+
+def test_more_languages_than_a_byte_can_number(spark):
+    pick = random.Random(4)
+    words = {f"l{i:03d}": ["".join(pick.choices("abcdefghijklmnop", k=8)) for _ in range(12)] for i in range(200)}
+    rows = [(i, " ".join(pick.choices(own, k=30)), lang) for i, (lang, own) in enumerate(list(words.items()) * 2)]
+    texts = spark.createDataFrame([*rows, (999, "½ ² ① 12", None)], "doc_id long, text string, lang string")
+    got = language_spans.with_language(texts, language_spans.learn_languages(texts)).collect()
+    assert all(r.lang_pred == (r.lang or "und") for r in got)
+
+
+def test_pipeline_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    text = "Some words of a clean text that says a number of different things about cats, dogs and {}."
+    rows = [(i, text.format(f"bird {i}"), None, "s", i, "mine", 7.5) for i in range(20)] + [(20, "12 34", None, "s", 0, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words long, lang_pred string, kept double")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.in_one_language, corpus_pipeline.of_good_quality):
+        for known in (docs, docs.withColumn("lang", F.lit("en"))):
+            got = stage(spark, known, str(tmp_path))
+            assert got.columns == docs.columns
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, known.where("doc_id < 20").collect()))
+
+
+def test_mix_takes_no_document_more_often_than_allowed(spark):
+    rows = [(i, "a b c" if i % 5 else " ", f"s{i % 2}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs, weights=(9.0, 1.0))
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
