@@ -6,6 +6,8 @@ all their columns, and is written before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +23,29 @@ from posttrends.sources.tables import table_path
 MIN_LANGUAGE_SHARE = 0.5
 
 
+def _with_own_columns(docs: DataFrame, needed: tuple[str, ...], kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a filter that adds columns, and return those of ``docs`` as they were, whatever their names."""
+    aside = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c not in needed}
+    rows = kept(docs.select(*[F.col(f"`{c}`").alias(aside.get(c, c)) for c in docs.columns]))
+    return rows.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def in_one_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language holds half of the letters."""
-    labelled = with_language(docs, learn_languages(docs.select("doc_id", "text", "lang")))
+    """Drop documents without letters and those in which no language holds half of the letters.
+
+    If no document tells its language, none can be learned, and all with a letter stay.
+    """
+    model = learn_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     keeps = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SHARE)
-    return labelled.where(keeps).select(*docs.columns)
+    return _with_own_columns(docs, ("text",), lambda rows: with_language(rows, model).where(keeps))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or the rules learned from the labels table."""
     rules = learn_from_labels(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return judged(docs, rules).where("kept").select(*docs.columns)
+    return _with_own_columns(docs, ("text",), lambda rows: judged(rows, rules).where("kept"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
