@@ -199,18 +199,21 @@ def duplicate_deliveries(parsed: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def dedup_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS) -> DataFrame:
-    """Post rows keeping, per non-null message id, only the line with the
-    smallest line_id; lines without an id are all kept.
+def redelivered_lines(parsed: DataFrame) -> DataFrame:
+    """(line_id) of admitted lines whose message id an earlier line has; lines without an id are never listed.
 
-    The surplus lines are found from ids alone and then left out, so texts
-    are not sorted to find them.
+    They are found from ids alone, so texts are not sorted to find them.
     """
     ids = admitted(parsed).select("line_id", F.col("msg.id_str").alias("id_str")).where(F.col("id_str").isNotNull())
     first = ids.groupBy("id_str").agg(F.min("line_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     repeated = first.where(F.col("copies") > 1).select("id_str", "first")
-    surplus = ids.join(repeated, "id_str").where(F.col("line_id") != F.col("first")).select("line_id")
-    return to_posts(parsed, origin_ms, with_id=True).join(surplus, "line_id", "left_anti")
+    return ids.join(repeated, "id_str").where(F.col("line_id") != F.col("first")).select("line_id")
+
+
+def dedup_posts(parsed: DataFrame, origin_ms: int = CAPTURE_START_MS) -> DataFrame:
+    """Post rows keeping, per non-null message id, only the line with the
+    smallest line_id; lines without an id are all kept."""
+    return to_posts(parsed, origin_ms, with_id=True).join(redelivered_lines(parsed), "line_id", "left_anti")
 
 
 def withdrawn_messages(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from posttrends.operators import activity as A
+from posttrends.operators import bundles
 from posttrends.operators import digest as D
 from posttrends.operators import graph as G
 from posttrends.operators import keywords as K
@@ -256,3 +257,8 @@ def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, the posts of ten authors that best match its top words."""
     return D.hourly_digest(read_posts(spark, tables_dir), stop_words(spark, tables_dir))
+
+
+def hashtag_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more hashtags that several messages use together."""
+    return bundles.hashtag_bundles(parse_feed(read_feed_lines(spark, tables_dir)))

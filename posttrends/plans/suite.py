@@ -136,6 +136,19 @@ def report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return result
 
 
+def report_lines(reports: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    """All lines of named reports, each given with its bucket column, as (report, bucket, rank, item, item2, n)."""
+    def lines(name: str, rows: DataFrame, by: str | None) -> DataFrame:
+        item = next(c for c in ("hashtag", "user_id", "word", "keyword", "text") if c in rows.columns)
+        columns = {"bucket": (by, "int"), "rank": ("rank", "int"), "item": (item, "string"),
+                   "item2": ("username", "string"), "n": ("n", "bigint")}
+        return rows.select(F.lit(name).alias("report"), *[
+            (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(new)
+            for new, (column, kind) in columns.items()])
+
+    return reduce(DataFrame.unionByName, [lines(name, rows, by) for name, (rows, by) in reports.items()])
+
+
 def feed_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw feed lines to stored posts and hashtags, and from these all ten reports.
 
@@ -149,12 +162,4 @@ def feed_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     hashtags = ingest_hashtags(spark, tables_dir, f"{out}/tables/hashtags")
     built = write_reports(posts, hashtags, keyword_rules(spark, tables_dir), stop_words(spark, tables_dir), out)
 
-    def lines(name: str, rows: DataFrame, by: str | None) -> DataFrame:
-        item = next(c for c in ("hashtag", "user_id", "word", "keyword", "text") if c in rows.columns)
-        columns = {"bucket": (by, "int"), "rank": ("rank", "int"), "item": (item, "string"),
-                   "item2": ("username", "string"), "n": ("n", "bigint")}
-        return rows.select(F.lit(name).alias("report"), *[
-            (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(new)
-            for new, (column, kind) in columns.items()])
-
-    return reduce(DataFrame.unionByName, [lines(name, rows, by) for name, (rows, by) in built.items()])
+    return report_lines(built)

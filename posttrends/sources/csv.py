@@ -69,6 +69,12 @@ def write_report(df: DataFrame, path: str, by: str | None = None, single_file: b
     writer.csv(path)
 
 
+def replace_reports(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write report folders ``by`` name and bucket; of those already there only the ones in ``df`` are replaced."""
+    writer = df.sortWithinPartitions(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**_EXACT).partitionBy(*by).csv(path)
+
+
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a written report; with buckets, name their column last in ``schema``."""
     return spark.read.schema(schema).options(**_EXACT, multiLine="true").csv(path)

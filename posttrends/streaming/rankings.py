@@ -9,12 +9,14 @@ it does not matter how lines are spread over files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from posttrends.functions.buckets import epoch_ms, event_hour
 from posttrends.operators.ingest import parse_feed, to_hashtags
@@ -24,45 +26,37 @@ from posttrends.streaming.jobs import start_batches
 
 SLOT_MS = 600_000
 CHANGES = "slot int, hour int, hashtag string, old_rank int, new_rank int"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The slot that goes on, the leaders before it, and the counts of all the hour's tags.
+_STATE = "slot int, before array<string>, tags array<string>, ns array<long>"
 
 
-class _Leaders(StatefulProcessor):
-    """The leading tags of one event hour. Counts only grow, so new leaders are old ones or tags just seen."""
-
-    def __init__(self, k: int):
-        self.k = k
+def _changes(k: int) -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Update one event hour with its new tag rows and report whose rank among the first ``k`` changed."""
+    def update(key: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = pd.concat([part.groupby(["slot", "hashtag"]).size() for part in rows]).groupby(level=[0, 1]).sum()
+        slot, before, tags, ns = state.get if state.exists else (-1 << 31, [], [], [])
+        counts = dict(zip(tags, map(int, ns), strict=True))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "hashtag string", "n long")
-        self.ranking = handle.getValueState("ranking", "slot int, before array<string>, tags array<string>, ns array<long>")
+        def leaders(among: Iterable[str]) -> list[str]:
+            return heapq.nsmallest(k, among, key=lambda tag: (-counts[tag], tag))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        seen = pd.concat([part.groupby(["slot", "hashtag"]).size() for part in rows]).groupby(level=[0, 1]).sum()
-        slot, before, top = -1 << 31, [], {}
-        if self.ranking.exists():
-            slot, before, tags, ns = self.ranking.get()
-            before, top = list(before), dict(zip(tags, ns, strict=True))
-        changes = []
-        for current, counts in seen.groupby(level=0):
+        before, top, found = list(before), leaders(counts), []
+        for current, new in seen.groupby(level=0):
             if current > slot:
-                slot, before = int(current), list(top)
-            for (_, tag), n in counts.items():
-                held = self.counts.getValue((tag,)) if self.counts.containsKey((tag,)) else (0,)
-                top[tag] = int(held[0]) + int(n)
-                self.counts.updateValue((tag,), (top[tag],))
-            top = dict(sorted(top.items(), key=lambda item: (-item[1], item[0]))[:self.k])
-            old, new = ({tag: i for i, tag in enumerate(tags, 1)} for tags in (before, top))
+                slot, before = int(current), top
+            for (_, tag), n in new.items():
+                counts[tag] = counts.get(tag, 0) + int(n)
+            # Counts only grow, so the leaders are old ones or tags just seen.
+            top = leaders({*top, *new.index.get_level_values(1)})
+            old, now = ({tag: i for i, tag in enumerate(ranked, 1)} for ranked in (before, top))
             # The row without a tag says that this answer for the slot replaces earlier ones.
-            changes.append((slot, key[0], None, None, None))
-            changes += [(slot, key[0], tag, old.get(tag), new.get(tag)) for tag in {**old, **new} if old.get(tag) != new.get(tag)]
-        self.ranking.update((slot, before, list(top), list(top.values())))
-        yield pd.DataFrame(changes, columns=["slot", "hour", "hashtag", "old_rank", "new_rank"]).astype(
+            found.append((slot, key[0], None, None, None))
+            found += [(slot, key[0], tag, old.get(tag), now.get(tag)) for tag in {**old, **now} if old.get(tag) != now.get(tag)]
+        state.update((slot, before, list(counts), list(counts.values())))
+        yield pd.DataFrame(found, columns=["slot", "hour", "hashtag", "old_rank", "new_rank"]).astype(
             {"old_rank": "Int32", "new_rank": "Int32"})
 
-    def close(self) -> None:
-        pass
+    return update
 
 
 def start_rank_changes(spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str, k: int = 15, hours: int = 24,
@@ -72,18 +66,12 @@ def start_rank_changes(spark: SparkSession, landing: str, out_dir: str, checkpoi
     slot = event_hour(epoch_ms("landed_at"), origin_ms, slot_ms)
     lines = parse_feed(stream_landed(spark, landing, max_files_per_trigger)).withColumn("slot", slot)
     tags = to_hashtags(lines, origin_ms, line="slot").where(F.col("hour").between(0, hours - 1)).select("slot", "hour", "hashtag")
-    changes = tags.groupBy("hour").transformWithStateInPandas(_Leaders(k), CHANGES, "Update", "None")
+    changes = tags.groupBy("hour").applyInPandasWithState(_changes(k), CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    # Keyed state needs this store; the query keeps the setting it starts with.
-    setting = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKS_DB)
-    try:
-        return start_batches(changes, write, checkpoint_dir, available_now, interval, mode="update")
-    finally:
-        spark.conf.set(_STORE, setting)
+    return start_batches(changes, write, checkpoint_dir, available_now, interval, mode="update")
 
 
 def rank_changes(spark: SparkSession, out_dir: str) -> DataFrame:
