@@ -45,6 +45,8 @@ MAX_KEYS_SENT = 1 << 19
 # Minwise tokens a set keeps for branching and sketching.
 _TOKENS = 64
 _CHUNK = 4096
+# The lower bit of each two.
+_PLACES = 0x5555555555555555
 _MIX = np.random.default_rng(7).integers(1, 1 << 63, (_TOKENS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,22 +97,57 @@ def _trees(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity * meets))
 
 
-def _close(one: str, other: str, similarity: float) -> Column:
-    """Whether two sets may be similar enough, by their sizes and sketches.
+def _allowance(similarity: float) -> int:
+    """How many places the sketches of two similar sets may differ in.
 
-    Different tokens differ in three of four sketches, so that many places
-    differ at the threshold on average; five standard deviations more are let
-    through.
+    Different tokens differ in three of four sketches, so that share of the
+    dissimilar part is expected; five standard deviations more are let through.
     """
     share = (1 - similarity) * 3 / 4
-    most = math.ceil(_TOKENS * share + 5 * math.sqrt(_TOKENS * share * (1 - share)))
+    return math.ceil(_TOKENS * share + 5 * math.sqrt(_TOKENS * share * (1 - share)))
+
+
+def _close(one: str, other: str, similarity: float) -> Column:
+    """Whether two sets may be similar enough, by their sizes and sketches."""
     differ = []
     for part in ("s0", "s1"):
         bits = F.col(f"{one}.{part}").bitwiseXOR(F.col(f"{other}.{part}"))
         either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        differ.append(F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555))))
+        differ.append(F.bit_count(either.bitwiseAND(F.lit(_PLACES))))
     size = [F.col(f"{x}.n") for x in (one, other)]
-    return (differ[0] + differ[1] <= most) & (F.least(*size) >= similarity * F.greatest(*size))
+    return (differ[0] + differ[1] <= _allowance(similarity)) & (F.least(*size) >= similarity * F.greatest(*size))
+
+
+def _node_linker(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the sets of a node that are far from its first one with all others.
+
+    However many are close to each other, a set is reported once at most, with
+    the first set that it is joined to.
+    """
+    most = _allowance(similarity)
+
+    def link(node: pa.Table) -> pa.Table:
+        ids, sizes, near = (node.column(c).to_numpy() for c in ("id", "n", "near"))
+        sketches = [node.column(c).to_numpy().view(np.uint64) for c in ("s0", "s1")]
+        head = int(np.flatnonzero(ids == node.column("head")[0].as_py())[0])
+        far = np.flatnonzero(~near)
+        root = np.where(near, head, np.arange(len(ids)))
+        step = max(1, SMALL_NODE ** 2 // len(ids))
+        for rows in np.split(far, range(step, len(far), step)):
+            differ = np.zeros((len(rows), len(ids)), np.uint8)
+            for sketch in sketches:
+                bits = sketch[rows, None] ^ sketch
+                differ += np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(_PLACES))
+            close = ((differ <= most) & (np.minimum(sizes[rows, None], sizes) >= similarity * np.maximum(sizes[rows, None], sizes)))
+            for row, others in zip(rows, close, strict=True):
+                joined = np.unique(root[others])
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
+        told = np.append(far, head)
+        told = told[root[told] != told]
+        return pa.table({"a": pa.array(ids[told], pa.int64()), "b": pa.array(ids[root[told]], pa.int64())})
+
+    return link
 
 
 def _candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -132,16 +169,13 @@ def _candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataF
                   .select("node", "size", "id", "head", "x", _close("x", "h", similarity).alias("near")))
         shared = stored(shared, "join-nodes")
         links.append(shared.where("near and id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
-        far = shared.where("not near").select("node", F.col("x").alias("y"), "size")
-        large = far.groupBy("node").agg((F.count(F.lit(1)) * F.max("size")).alias("work")).where(
-            F.lit(branching < MAX_BRANCHINGS) & (F.col("work") > SMALL_NODE ** 2))
-        large = stored(large.select("node"), "join-large-nodes")
-        pairs = (far.join(large, "node", "left_anti").withColumn("key", F.hash("node"))
-                 .join(shared.select("node", "x", "near", "head").withColumn("key", F.hash("node")), ["node", "key"])
-                 .where((F.col("x.id") != F.col("y.id")) & _close("x", "y", similarity)))
-        # All that are close to the first set are joined already, so a link to it stands for one to any of them.
-        other = F.when(F.col("near"), F.col("head")).otherwise(F.col("x.id"))
-        links.append(pairs.select(F.least("y.id", other).alias("a"), F.greatest("y.id", other).alias("b")).distinct())
+        far = shared.where("not near").groupBy("node").agg(F.count(F.lit(1)).alias("far"), F.max("size").alias("size"))
+        far = stored(far.withColumn("large", F.lit(branching < MAX_BRANCHINGS) & (F.col("far") * F.col("size") > SMALL_NODE ** 2)),
+                     "join-open-nodes")
+        large = far.where("large").select("node")
+        # In a node of two sets nothing is left to compare.
+        small = shared.join(far.where("not large and size > 2").select("node"), "node", "left_semi")
+        links.append(small.select("node", "head", "near", "x.*").groupBy("node").applyInArrow(_node_linker(similarity), "a long, b long"))
         if large.isEmpty():
             break
 
