@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posttrends.functions.keywords import KeywordRule, keyword_label
-from posttrends.functions.text import words
+from posttrends.functions.text import clean_text, words
 from posttrends.operators.counts import stop_set
 from posttrends.operators.ingest import admitted, message_time, raw_best_text
-from posttrends.functions.text import clean_text
 from posttrends.operators.ranking import top_k_per
 from posttrends.operators.reports import REPORT_HOURS, in_report_period, top_words_hourly
 from posttrends.sources.stored import stored

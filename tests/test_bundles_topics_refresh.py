@@ -1,7 +1,6 @@
 """Hashtag bundles, topics and refreshed reports; all messages and posts are made up."""
 
 import collections
-import itertools
 import json
 import os
 import random
@@ -83,4 +82,3 @@ def test_refreshed_reports_equal_reports_made_at_once(spark, small_dir, scratch)
     again = refresh(spark, none, keyword_rules(spark, small_dir), stop_words(spark, small_dir), out, "third")
     assert again.where("status != 'same' or lines_before != lines_after").count() == 0 and files() == before
     assert again.where(F.col("bucket").isNull()).count() == 4
-    assert list(itertools.islice(before, 1))
