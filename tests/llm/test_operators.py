@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,35 @@ def test_main_text_keeps_all_of_a_nested_article():
             f"Before\n{text}\nList\na\nb\nafter")
 
 
+def test_main_text_judges_containers_by_what_they_hold():
+    text = "A sentence of the story, long enough to count, with some commas in it. " * 4
+    story = f"<p>{text}</p><p>{text}</p>"
+    told = "\n".join([text.strip()] * 2)
+    for names in ("content no-sidebar", "post has-comments", "sidebar-right content", "layout-sidebar"):
+        assert main_text.main_text(f'<body><div class="{names}"><h1>Title</h1>{story}</div></body>') == f"Title\n{told}"
+    titled = '<article><div class="article-header"><h1>Title</h1></div>{}<h2 id="search">Search</h2><p>{}</p><h2 id="related-work">Work</h2></article>'
+    assert main_text.main_text(titled.format(story, text)) == f"Title\n{told}\nSearch\n{text.strip()}\nWork"
+    teaser = "<article><h2>Other story</h2><p>What it is about, in a sentence that is longer than eighty characters, or so.</p></article>"
+    about = "<div><h3>About this site</h3><p>We have written about all kinds of things, day by day, for more than ten years.</p></div>"
+    page = f"<body>{teaser}<article><h1>Title</h1>{story}</article>{about}{teaser}</body>"
+    assert main_text.main_text(page) == f"Title\n{told}"
+
+
+def test_main_text_drops_furniture_that_holds_most_text():
+    reply = f"<p>{'I think, as a reader, that this is right. ' * 9}</p>"
+    comments = f'<div class="comments">{f"""<article class="comment-body">{reply}</article>""" * 9}</div>'
+    page = '<body><div class="post"><h1>Title</h1><p>A short story, but a story.</p></div>{}</body>'
+    assert main_text.main_text(page.format(comments)) == "Title\nA short story, but a story."
+    assert main_text.main_text('<body><div class="cookie-notice"><p>We use cookies, as all do.</p></div></body>') == ""
+
+
+def test_main_text_of_pages_with_many_open_tags():
+    start = time.process_time()
+    assert main_text.main_text("<p>" + "<b>" * 100_000 + "text") == "text"
+    assert main_text.main_text("<b><table><tr><td>" + "<div>x</b></u>" * 20_000).count("x") == 20_000
+    assert time.process_time() - start < 10
+
+
 def test_main_text_of_null_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é</p>", "y")], "page_id long, html string, text string")
     assert [tuple(r) for r in main_text.with_main_text(pages).select("page_id", "text", "n_chars").collect()] == [
