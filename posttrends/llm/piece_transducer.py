@@ -1,23 +1,26 @@
 """SentencePiece encoding and decoding as a shortest path through a transducer.
 
-The model file is compiled into a weighted transducer: its normaliser (a mark
-in front and for every space), one arc per piece, and arcs that spell
-characters without a piece in bytes. Composed with a text, it has one path per
-way to cut the text into pieces, and the path of least weight in the tropical
+The model file is compiled into a weighted transducer that reads text and
+writes piece ids. The pieces form its states and arcs, character by character.
+The normaliser, which turns every space into a mark, is composed with them at
+once, so arcs read the space itself. A character without a piece has an arc of
+its own that writes its bytes. Composed with a text, the transducer has one path
+per way to cut the text into pieces. The path of least weight in the tropical
 semiring (weights add along a path, the minimum is taken over paths) is the
 encoding.
 
 Summed scores alone cannot express the order in which a merge-trained model
-joins pieces. Two pieces therefore may only follow each other when merging
-their joint text would leave exactly these two; any other pair weighs
-infinity. Sequences in which all neighbours agree are the model's own
-encodings, so one path stays finite.
+joins pieces. States therefore remember the last piece, and the arc to the next
+one weighs infinity unless merging their joint text would leave exactly these
+two. Sequences in which all neighbours agree are the model's own encodings, so
+of all paths to a position one at most stays finite.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -48,7 +51,8 @@ class PieceTransducer:
         ids = range(model.vocab_size())
         self.spelled = [b""] * len(ids)
         self.byte_ids: dict[int, int] = {}
-        self.arcs: dict[str, int] = {}
+        # What a piece writes and weighs; pieces are written as they are read, with spaces for marks.
+        self.writes: dict[str, tuple[int, ...]] = {}
         self.weight: dict[str, float] = {}
         for i in ids:
             piece = model.id_to_piece(i)
@@ -56,13 +60,21 @@ class PieceTransducer:
                 self.byte_ids[int(piece[1:-1], 16)] = i
                 self.spelled[i] = bytes([int(piece[1:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.arcs[piece], self.weight[piece] = i, -model.get_score(i)
-                self.spelled[i] = piece.replace(MARK, " ").encode()
-        if any(MARK in piece.lstrip(MARK) for piece in self.arcs):
+                read = piece.replace(MARK, " ")
+                self.writes[read], self.weight[read] = (i,), -model.get_score(i)
+                self.spelled[i] = read.encode()
+        if any(" " in piece.lstrip(" ") for piece in self.writes):
             raise ValueError("only models whose pieces start at a space, if they hold one, are supported")
-        self.longest = max(map(len, self.arcs), default=1)
+        # The arcs of each state by the character they read; a state that ends a piece holds it under the empty string.
+        self.start: dict = {}
+        for piece in self.writes:
+            state = self.start
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
         self.words: dict[str, bytes] = {}
-        self.agreed: dict[str, dict[str, bool]] = {}
+        # Weight of the arc from a last piece to the next one.
+        self.steps: dict[str, dict[str, float]] = {}
         self.pairs = 0
         self.merges: dict[str, list[tuple[float, str, str]] | None] = {}
 
@@ -118,50 +130,58 @@ class PieceTransducer:
                 first = then_first
             across = self.weight.get(last + first, np.inf)
 
+    def _byte_arc(self, character: str) -> str:
+        """Add the arc that spells a character without a piece in bytes."""
+        ids = tuple(self.byte_ids[b] for b in character.encode())
+        self.writes[character] = ids
+        self.start.setdefault(character, {})[""] = character
+        return character
+
+    def _step(self, last: str, piece: str) -> float:
+        self.pairs += 1
+        # Byte arcs are no merges, so they have no weight of their own.
+        return self.weight.get(piece, 0.0) if self._agree(last, piece) else np.inf
+
     def _shortest_path(self, word: str) -> list[str]:
-        """The pieces of a normalised word.
+        """The pieces on the path of least weight that reads ``word``.
 
-        States are the positions. All finite paths to a position are one and
-        the same, so a position that was reached need not be reached again,
-        and the first finite path to the end is the shortest. Long pieces are
-        tried first, as they mostly lead there without a step back.
+        Weights are settled from left to right: every arc from a position
+        leads to a later one. ``last`` holds the final piece of the best path
+        to each position; no other piece has a finite path there.
         """
         if self.pairs > _CACHED_PAIRS:
-            self.agreed, self.pairs = {}, 0
-        arcs, size, longest = self.arcs, len(word), self.longest
-        reached = [False] * (size + 1)
-        path: list[str] = []
-        begin, end = 0, min(size, longest)
-        known = self.agreed.setdefault("", {})
-        while begin < size:
-            while end > begin:
-                piece = word[begin:end]
-                if (piece in arcs or end == begin + 1) and not reached[end]:
-                    follows = known.get(piece)
-                    if follows is None:
-                        known[piece] = follows = self._agree(path[-1] if path else "", piece)
-                        self.pairs += 1
-                    if follows:
-                        break
-                end -= 1
-            if end > begin:
-                path.append(piece)
-                reached[end] = True
-                begin, end = end, min(size, end + longest)
-            else:
-                end = begin - 1
-                begin -= len(path.pop())
-            known = self.agreed.setdefault(path[-1] if path else "", {})
-        return path
+            self.steps, self.pairs = {}, 0
+        size, start = len(word), self.start
+        total = [0.0] + [np.inf] * size
+        last = [""] * (size + 1)
+        for begin in range(size):
+            so_far = total[begin]
+            if so_far == np.inf:
+                continue
+            before = last[begin]
+            steps = self.steps.get(before)
+            if steps is None:
+                steps = self.steps[before] = {}
+            if "" not in start.get(word[begin], ()):
+                self._byte_arc(word[begin])
+            state, end = start, begin
+            while end < size and (state := state.get(word[end])) is not None:
+                end += 1
+                piece = state.get("")
+                if piece is not None:
+                    weight = steps.get(piece)
+                    if weight is None:
+                        weight = steps[piece] = self._step(before, piece)
+                    if so_far + weight < total[end]:
+                        total[end], last[end] = so_far + weight, piece
+        path, end = [], size
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
 
     def _encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self._shortest_path(MARK + word.replace(" ", MARK)):
-            if piece in self.arcs:
-                ids.append(self.arcs[piece])
-            else:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-        return np.array(ids, "<i4").tobytes()
+        return array("i", [i for piece in self._shortest_path(word) for i in self.writes[piece]]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids as little-endian 32-bit integers; none for an empty text.
@@ -180,7 +200,7 @@ class PieceTransducer:
         if len(self.words) + len(new) > _CACHED_WORDS:
             self.words, new = {}, set(words)
         for word in new:
-            self.words[word] = self._encode_word(word)
+            self.words[word] = self._encode_word(" " + word)
         return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
@@ -198,7 +218,7 @@ def _encoder(model_file: str) -> Callable[[], Callable[[list], list]]:
             for text in texts:
                 text = (text or b"").decode("utf-8", "replace")
                 ids.append(transducer.encode(text))
-                restored.append(transducer.decode(ids[-1]) == text.replace(MARK, " "))
+                restored.append(transducer.decode(ids[-1]) == text)
             counts = [len(i) // 4 for i in ids]
             offsets = pa.array(np.cumsum([0, *counts]), pa.int32())
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))

@@ -210,6 +210,8 @@ def test_pieces_equal_the_library(spark, docs):
         assert own.decode(own.encode(text)) == text
     got = {r.doc_id: r for r in piece_transducer.with_pieces(docs, file).collect()}
     assert got[61].piece_ids == [] and got[61].n_pieces == 0 and all(r.restored for r in got.values())
+    marked = spark.createDataFrame([("a ▁b",)], "text string")
+    assert not piece_transducer.with_pieces(marked, file).first().restored
 
 
 def test_mix_meets_targets(spark, docs):
