@@ -1,11 +1,13 @@
 """Exact top-k search by inner product for a large set of query vectors.
 
-Queries are grouped into the Voronoi cells of a few pivot vectors. For a cell
-with pivot p and radius u, every query q in it satisfies
-``|q.x - p.x| <= u |x|`` for any vector x. One pass over the data finds, per
-cell, a score that k vectors surely reach for each of its queries; a second
-pass sends a cell only those vectors that can still reach this score. Cells
-are then solved in blocks of bounded size and the best k per query are kept.
+Queries and data are grouped into the Voronoi cells of a few pivot vectors. A
+query cell with pivot p and radius u bounds the score of each of its queries q
+with any vector x: ``|q.x - p.x| <= u |x|``. One pass over the data finds, per
+query cell, a score that k vectors surely reach for each of its queries. The
+radius of a data cell then tells whether anything in it can reach that score;
+if not, the two cells never meet. Of the other data cells, a query cell gets
+only the vectors that can still reach its score. Pairs of cells are solved in
+blocks of bounded size and the best k per query are kept.
 """
 
 from __future__ import annotations
@@ -62,7 +64,10 @@ def _choose_pivots(vectors: DataFrame, pivots: int, width: int) -> np.ndarray:
     return padded[np.sort(first)[:pivots]]
 
 
-def _assign(queries: DataFrame, cells: _Cells, width: int) -> DataFrame:
+def _assign(vectors: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
+    """Add the nearest pivot as ``cell``, and the distance from it."""
+    cells = _Cells(pivots, np.zeros(0), np.zeros(0))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell, distance = cells.nearest(_matrix(batch.column("vector"), width))
@@ -70,7 +75,23 @@ def _assign(queries: DataFrame, cells: _Cells, width: int) -> DataFrame:
                 [batch.column("vec_id"), batch.column("vector"), pa.array(cell, pa.int32()), pa.array(distance)],
                 names=["vec_id", "vector", "cell", "distance"])
 
-    return queries.mapInArrow(run, "vec_id long, vector array<double>, cell int, distance double")
+    return vectors.mapInArrow(run, "vec_id long, vector array<double>, cell int, distance double")
+
+
+def _sizes(assigned: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Radius and number of members of every cell; a cell without any has radius -1."""
+    radius, members = np.full(cells, -1.0), np.zeros(cells, np.int64)
+    for row in assigned.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
+        radius[row.cell], members[row.cell] = row.radius, row.n
+    return radius, members
+
+
+def _meeting(cells: _Cells, data_radius: np.ndarray) -> np.ndarray:
+    """For every query cell (row) and data cell (column), whether a vector of one may be among the best of the other."""
+    norms, outer = np.linalg.norm(cells.pivots, axis=1), np.maximum(data_radius, 0)
+    most = cells.pivots @ cells.pivots.T + norms[:, None] * outer + np.maximum(cells.radius, 0)[:, None] * (norms + outer)
+    most += 1e-9 * (1 + norms[:, None]) * (1 + norms + outer)
+    return (most >= cells.reached[:, None]) & (cells.radius >= 0)[:, None] & (data_radius >= 0)
 
 
 def _sure_scores(vectors: DataFrame, cells: _Cells, width: int, count: int) -> DataFrame:
@@ -88,24 +109,27 @@ def _sure_scores(vectors: DataFrame, cells: _Cells, width: int, count: int) -> D
     return vectors.select("vector").mapInArrow(run, "cell int, score double")
 
 
-def _needed_blocks(vectors: DataFrame, cells: _Cells, width: int, salts: int) -> DataFrame:
-    """One row per batch and cell with the vectors that may be among the best of its queries."""
+def _needed_blocks(data: DataFrame, cells: _Cells, width: int, meeting: np.ndarray, salts: np.ndarray) -> DataFrame:
+    """Per batch and pair of cells that meet, one row with the vectors that may be among the best of the queries."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ids = _matrix(batch.column("vector"), width), batch.column("vec_id").to_numpy(zero_copy_only=False)
-            if not len(rows):
-                continue
-            salt = int(ids[0]) % salts
-            kind = "<i2" if np.abs(rows).max(initial=0) < 1 << 15 else "<f8"
-            needed = (rows @ cells.pivots.T + cells.slack(rows) >= cells.reached) & (cells.radius >= 0)
-            for cell in np.flatnonzero(needed.any(axis=0)):
-                take = needed[:, cell]
-                yield pa.RecordBatch.from_pydict({
-                    "cell": pa.array([cell], pa.int32()), "salt": pa.array([salt], pa.int32()),
-                    "ids": [ids[take].astype("<i8").tobytes()], "kind": [kind],
-                    "rows": [rows[take].astype(kind).tobytes()]})
-
-    return vectors.mapInArrow(run, "cell int, salt int, ids binary, kind string, rows binary")
+            all_rows, all_ids = _matrix(batch.column("vector"), width), batch.column("vec_id").to_numpy(zero_copy_only=False)
+            data_cells = batch.column("cell").to_numpy(zero_copy_only=False)
+            for data_cell in np.unique(data_cells):
+                inside = data_cells == data_cell
+                rows, ids = all_rows[inside], all_ids[inside]
+                salt = int(ids[0]) % int(salts[data_cell])
+                kind = "<i2" if np.abs(rows).max(initial=0) < 1 << 15 else "<f8"
+                needed = (rows @ cells.pivots.T + cells.slack(rows) >= cells.reached) & meeting[:, data_cell]
+                for cell in np.flatnonzero(needed.any(axis=0)):
+                    take = needed[:, cell]
+                    yield pa.RecordBatch.from_pydict({
+                        "cell": pa.array([cell], pa.int32()), "data_cell": pa.array([data_cell], pa.int32()),
+                        "salt": pa.array([salt], pa.int32()), "ids": [ids[take].astype("<i8").tobytes()], "kind": [kind],
+                        "rows": [rows[take].astype(kind).tobytes()]})
+
+    return (data.select("vec_id", "vector", "cell")
+            .mapInArrow(run, "cell int, data_cell int, salt int, ids binary, kind string, rows binary"))
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -150,31 +174,35 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, pivots: int
     take a rank but ask only once, and a query with fewer than k candidates
     gets them all.
     """
-    vectors = stored(vectors.select("vec_id", "vector"), "search-vectors")
+    vectors = vectors.select("vec_id", "vector")
     size = vectors.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("width")).first()
     chosen = _choose_pivots(vectors, pivots, size.width) if size.n else np.zeros((1, 0))
+    # Sorted by cell where they lie, so most batches hold vectors of one cell and nothing is shuffled.
+    data = stored(_assign(vectors, chosen, size.width).sortWithinPartitions("cell"), "search-vectors")
+    asked = data.where(is_query).groupBy("vec_id").agg(F.min(F.struct("vector", "cell", "distance")).alias("query"))
+    queries = stored(asked.select("vec_id", "query.*"), "search-queries")
+    radius, held = _sizes(queries, len(chosen))
+    data_radius, members = _sizes(data, len(chosen))
     nowhere = np.full(len(chosen), -np.inf)
-    asked = vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    queries = stored(_assign(asked, _Cells(chosen, nowhere, nowhere), size.width), "search-queries")
-    radius, held = np.full(len(chosen), -1.0), np.zeros(len(chosen), np.int64)
-    for row in queries.groupBy("cell").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
-        radius[row.cell], held[row.cell] = row.radius, row.n
 
     # One vector more than k, as a query may meet itself among them.
     best = Window.partitionBy("cell").orderBy(F.col("score").desc())
-    sure = _sure_scores(vectors, _Cells(chosen, radius, nowhere), size.width, k + 1)
+    sure = _sure_scores(data, _Cells(chosen, radius, nowhere), size.width, k + 1)
     kth = sure.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).where(F.col("rank") == k + 1)
     reached = nowhere.copy()
     for row in kth.collect():
         reached[row.cell] = row.score
 
-    salts = math.ceil((size.n + 1) / VECTORS_PER_SALT)
+    cells = _Cells(chosen, radius, reached)
+    meeting, salts = _meeting(cells, data_radius), members // VECTORS_PER_SALT + 1
+    met = vectors.sparkSession.createDataFrame(
+        [(int(i), int(j), int(salts[j])) for i, j in np.argwhere(meeting)], "cell int, data_cell int, salts int")
     parts = F.element_at(F.array(*[F.lit(math.ceil((int(n) + 1) / QUERIES_PER_BLOCK)) for n in held]), F.col("cell") + 1)
     blocks = (queries.groupBy("cell", F.pmod(F.xxhash64("vec_id"), parts).alias("part"))
-              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    needed = _needed_blocks(vectors, _Cells(chosen, radius, reached), size.width, salts)
-    pairs = needed.join(blocks, ["cell", "salt"]).select("queries", "ids", "kind", "rows")
+              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")).join(met, "cell")
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))))
+    needed = _needed_blocks(data, cells, size.width, meeting, salts)
+    pairs = needed.join(blocks, ["cell", "data_cell", "salt"]).select("queries", "ids", "kind", "rows")
     found = pairs.mapInArrow(_solve(size.width, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -269,6 +269,21 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_inner_products(frame.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
+def test_search_keeps_far_cells_apart(spark):
+    pick = np.random.default_rng(4)
+    centres = 200 * np.eye(6)
+    rows = [(i, [float(x) for x in np.round(centres[i % 6] + pick.normal(0, 3, 6))]) for i in range(900)]
+    vectors = np.array([v for _, v in rows])
+    cells = vector_search._Cells(centres, np.full(6, 15.0), np.full(6, 30_000.0))
+    assert (vector_search._meeting(cells, np.full(6, 15.0)) == np.eye(6, dtype=bool)).all()
+    got = collections.defaultdict(list)
+    data = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    for r in vector_search.top_inner_products(data, F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    assert got == {q: sorted(((i, int(vectors[q] @ vectors[i])) for i in range(900) if i != q),
+                             key=lambda p: (-p[1], p[0]))[:5] for q in range(0, 900, 50)}
+
+
 def test_repeated_window_words_by_brute_force(spark):
     pick = random.Random(2)
     texts = [" ".join(pick.choices("abcd", k=pick.randint(0, 60))) for _ in range(200)] + [None, "x\nx\n \n \nx y"]
