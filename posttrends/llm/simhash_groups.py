@@ -98,7 +98,9 @@ def _first_shared_place(difference: Column, max_distance: int) -> Column:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints, a < b, that differ in at most ``max_distance`` bits.
 
-    ``fingerprints`` has one row per distinct value in column ``simhash``.
+    ``fingerprints`` has one row per distinct value in column ``simhash``. The
+    index has 64 rows for each of them, which Spark's size estimate does not
+    know, so the join is told to shuffle both sides instead of broadcasting one.
     """
     index = fingerprints.select(F.col("simhash").alias("a"), F.explode(_index_keys(F.col("simhash"), max_distance)).alias("k"))
     one = index.select("a", "k.place", "k.rest")
@@ -106,7 +108,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     difference = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.bit_count(difference) <= max_distance) & (F.col("place") == _first_shared_place(difference, max_distance))
     meets = (F.col("place") == F.col("other_place")) & (F.col("rest") == F.col("other_rest"))
-    return one.join(other, meets & (F.col("a") < F.col("b")) & near).select("a", "b")
+    return one.join(other.hint("merge"), meets & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

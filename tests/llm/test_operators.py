@@ -328,6 +328,13 @@ def test_simhash_groups_by_brute_force(spark, docs):
     assert {r.doc_id: (r.simhash % (1 << 64), r.component_id) for r in got} == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_index_of_fingerprints_is_not_broadcast(spark):
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "simhash long")
+    links = simhash_groups.fingerprint_links(prints)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in links.sort("a", "b").collect()] == [(1, 3), (1, 1 << 40), (3, 1 << 40)]
+
+
 def test_corpus_pipeline_stages(spark, docs, scratch):
     import corpus_pipeline
 
