@@ -1,5 +1,9 @@
 """Cleaning, word splitting, keyword rules and hour buckets on hand-made rows."""
 
+import random
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from posttrends.functions.buckets import blocks_of, event_hour
 from posttrends.functions.keywords import DEFAULT_RULES, KeywordRule, keyword_label, matches_extract
 from posttrends.functions.text import clean_text
 from posttrends.operators.counts import legacy_word_counts, word_counts
+from posttrends.operators.keyword_index import hashtags_as_keywords
 from posttrends.session import CAPTURE_START_MS
 
 CLEANING = [
@@ -100,3 +105,17 @@ def test_keyword_extract_ignores_case_of_needles_with_regex_chars(spark):
     df = spark.createDataFrame([("MEASLES",), ("zika",), (" zika ",)], "text string")
     got = [r[0] for r in df.select(keyword_label(F.col("text"), rules)).collect()]
     assert got == ["measles", None, "zika"]
+
+
+def test_hashtags_are_counted_in_texts_without_copying_the_texts(spark):
+    pick = random.Random(3)
+    long = ["".join(pick.choices("bcdfghjklm", k=20_000)) for _ in range(20)]
+    texts = ["a flu, aFLU and a flu", "A", "", None, "über 😀 FLU", "fl u", *long]
+    posts = spark.createDataFrame([(t,) for t in texts], "text string")
+    tags = spark.createDataFrame([("Flu",), ("flu",), ("a",), ("😀 f",), ("ÜB",), ("a flu",), ("none",), ("",)], "hashtag string")
+    work = Path(urlparse(spark.sparkContext.getCheckpointDir()).path) / "posttrends-runs"
+    before = set(work.glob("*"))
+    got = {r.needle: (r.tag_rows, r.posts) for r in hashtags_as_keywords(posts, tags).collect()}
+    assert got == {"flu": (2, 2), "a": (1, 2), "😀 f": (1, 1), "üb": (1, 1), "a flu": (1, 1), "none": (1, 0)}
+    written = sum(f.stat().st_size for folder in set(work.glob("*")) - before for f in folder.rglob("*.parquet"))
+    assert written < sum(map(len, long)) / 10
