@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from posttrends.operators import reports as R
 from posttrends.plans import ingest as J
+from posttrends.plans.models import health_text_classifier
 from posttrends.plans.suite import report_suite
 from posttrends.schemas import INGESTED_POSTS_SCHEMA
 from posttrends.sources.csv import read_report
@@ -102,3 +103,8 @@ def test_author_clusters_name_profiles(spark):
     assert {got[f"bot{a}"] for a in range(6)} == {"bot"}
     assert {got[f"burst{a}"] for a in range(6)} == {"bursty"}
     assert {got[f"steady{a}"] for a in range(6)} == {"steady"}
+
+
+def test_health_classifier_computes_features_once(spark, small_dir):
+    files = health_text_classifier(spark, small_dir).inputFiles()
+    assert files and all("/health-features-" in f for f in files)
