@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,29 @@ def test_planted_topics_are_found(spark):
     assert topics.block_topics(posts.limit(0), stop).count() == 0
 
 
+def test_topics_equal_a_plain_fit(spark):
+    told = [{"a": 6, "b": 1, "c": 2}, {"c": 6, "d": 4, "a": 1}, {"e": 2, "b": 4, "a": 5}]
+    posts = [(str(i), "u", " ".join(w for w, n in own.items() for _ in range(n)), 1, 0) for i, own in enumerate(told)]
+    found = topics.block_topics(spark.createDataFrame(posts, POSTS_SCHEMA), spark.createDataFrame([], "word string"),
+                                topics=2, top=5, rounds=11).collect()
+    words = "acbde"  # most frequent first
+    sums, parts = np.random.default_rng(1).random((2, 5)), np.ones((3, 2))
+    for _ in range(11):
+        likely = (sums + 0.1) / (sums + 0.1).sum(axis=1, keepdims=True)
+        sums, before, parts = np.zeros((2, 5)), parts, np.zeros((3, 2))
+        for i, own in enumerate(told):
+            for word, n in own.items():
+                given = likely[:, words.index(word)] * (before[i] + 25)
+                given *= n / given.sum()
+                sums[:, words.index(word)] += given
+                parts[i] += given
+    shares = ((parts + 26) / (parts + 26).sum(axis=1, keepdims=True)).mean(axis=0)
+    assert len(found) == 10
+    for r in found:
+        assert r.weight == pytest.approx(sums[r.topic, words.index(r.word)] / sums[r.topic].sum(), rel=1e-3)
+        assert r.share == pytest.approx(shares[r.topic], rel=1e-3)
+
+
 def test_refreshed_reports_equal_reports_made_at_once(spark, small_dir, scratch):
     out = f"{scratch}/reports"
     got = {(r.report, r.bucket): r for r in refresh_reports(spark, small_dir, out).collect()}
