@@ -10,6 +10,7 @@ any stretch inside one, is decoded without touching the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,20 +34,28 @@ TOKENS_PER_BLOCK = 1 << 20
 ROUNDS = 8
 RULES_PER_ROUND = 2048
 MIN_PAIR_COUNT = 16
-_CACHED_PIECES = 700_000
-_WORDS_A_CALL = 16
+_CACHED_PIECES = 699_000
+_PIECES_A_CALL = 16
+_CHARACTERS_AT_ONCE = 8_000_000
+
+# Words of these letters, ASCII digits and marks, and single line feeds fall into pieces that a byte-level
+# tokenizer never joins. An apostrophe stays with the letters after it, as in "it's".
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+_OTHER = re.compile(rf"[^ \n0-9{_LETTERS}{_MARKS}]|\n\n")
+_PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]*'[{_LETTERS}]+| ?[{_MARKS}]+|\n")
 
 BLOCK_SCHEMA = """shard int, block int, start_in_shard long, n_tokens long, doc_ids binary, doc_symbols binary,
 symbols binary, symbol_bytes int, base int, rules binary, rule_lengths binary"""
 
 
 class CachedEncoder:
-    """Encodes whole texts with a byte-level BPE tokenizer, remembering frequent words.
+    """Encodes whole texts with a byte-level BPE tokenizer, remembering the pieces of their words.
 
     The tokenizer always starts a new word at a space that stands between two
     characters that are no white space, so the ids of a text are those of its
     parts between such spaces. A text with other white space around a space is
-    encoded in one go.
+    encoded in one go. Many texts are taken together, so each word is looked
+    at once for all of them, and only pieces not met before are tokenized.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,7 +63,8 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         # The vocabulary writes the space byte as this letter.
         self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
@@ -61,31 +72,77 @@ class CachedEncoder:
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words, encoded many at a time with a space before each.
-
-        Words hold no space themselves, so an id that opens with one is the
-        first of its word.
-        """
-        texts = [" " + " ".join(words[i:i + _WORDS_A_CALL]) for i in range(0, len(words), _WORDS_A_CALL)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = b"".join(array("I", e.ids).tobytes() for e in encoded)
-        cuts = (np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")]) * 4).tolist()
-        parts = map(ids.__getitem__, map(slice, cuts, [*cuts[1:], len(ids)]))
-        self.known.update(zip(words, parts, strict=True))
+    def _is_plain(self, text: str) -> bool:
+        return not _OTHER.search(text) and not any(token in text for token in self.added)
+
+    def _split(self, words: list[str]) -> list[str]:
+        """Pieces that make up the words, with a space before each word."""
+        joined = "".join([" " + word for word in words])
+        if self._is_plain(joined):
+            return _PIECE.findall(joined)
+        return [piece for word in words
+                for piece in (_PIECE.findall(" " + word) if self._is_plain(word) else [" " + word])]
+
+    def _word_starts(self, ids: bytes) -> np.ndarray:
+        """Where each word starts; words hold no space but the one before them, so an id that opens with one is their first."""
+        return np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])
+
+    def _learn(self, new: set[str]) -> None:
+        opening = [piece for piece in new if piece[0] == " "]
+        inner = list(new.difference(opening))
+        texts = ["".join(opening[i:i + _PIECES_A_CALL]) for i in range(0, len(opening), _PIECES_A_CALL)]
+        encoded = [array("I", e.ids).tobytes()
+                   for e in self.tokenizer.encode_batch_fast(texts + inner, add_special_tokens=False)]
+        ids = b"".join(encoded[:len(texts)])
+        cuts = (self._word_starts(ids) * 4).tolist()
+        self.pieces.update(zip(opening, map(ids.__getitem__, map(slice, cuts, [*cuts[1:], len(ids)])), strict=True))
+        self.pieces.update(zip(inner, encoded[len(texts):], strict=True))
+
+    def _encode_words(self, words: list[str]) -> bytes:
+        """The ids of all words, one after the other, with a space before each."""
+        pieces = self._split(words)
+        new = set(pieces).difference(self.pieces)
+        if len(self.pieces) + len(new) > _CACHED_PIECES:
+            # Frequent pieces are nearly all in use now too.
+            self.pieces = {piece: self.pieces[piece] for piece in set(pieces).difference(new)}
+        self._learn(new)
+        return b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        firsts, _, rests = zip(*(text.partition(" ") for text in texts), strict=True)
+        split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        found = split.values.dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place, bounds = found.indices.to_numpy(), split.offsets.to_numpy()
+        whole = np.array([not word or word != word.strip() for word in words])
+        ids = self._encode_words([word for word, odd in zip(words, whole.tolist(), strict=True) if not odd])
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[~whole] = self._word_starts(ids)
+        sizes[~whole] = np.diff(starts[~whole], append=len(ids) // 4)
+        n_ids = sizes[place]
+        ends = np.cumsum(n_ids)
+        at = np.repeat(starts[place] - ends + n_ids, n_ids)
+        at += np.arange(len(at))
+        encoded = np.frombuffer(ids, "<u4")[at].tobytes()
+        cuts = (np.concatenate([[0], ends])[bounds] * 4).tolist()
+        odd_texts = np.logical_or.reduceat(whole[place], bounds[:-1]).tolist()
+        for text, first, odd, begin, end in zip(texts, firsts, odd_texts, cuts[:-1], cuts[1:], strict=True):
+            yield self._encode(text) if odd or first != first.rstrip() else self._encode(first) + encoded[begin:end]
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        new = set(rest).difference(self.known)
-        words = list(new)
-        if first != first.rstrip() or "" in new or list(map(str.strip, words)) != words:
-            return self._encode(text)
-        if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known, words = {}, list(set(rest))
-        if words:
-            self._learn(words)
-        return self._encode(first) + b"".join(map(self.known.__getitem__, rest))
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= _CHARACTERS_AT_ONCE:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        if held:
+            yield from self._encode_together(held)
 
 
 class Grammar(NamedTuple):
@@ -177,8 +234,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         doc_ids: list[int] = []
         encoded: list[bytes] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")), strict=True):
-                encoded.append(encoder.encode((text or b"").decode("utf-8", "replace")) + end)
+            texts = ((text or b"").decode("utf-8", "replace") for text in text_bytes(batch.column("text")))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts), strict=True):
+                encoded.append(ids + end)
                 doc_ids.append(doc_id)
                 held += len(encoded[-1]) // 4
                 if held >= TOKENS_PER_BLOCK:

@@ -394,3 +394,25 @@ def test_mix_takes_no_document_more_often_than_allowed(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixing.mixed_documents(docs, weights=(9.0, 1.0))
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_new_words_are_put_together_from_known_pieces(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from posttrends.llm import token_files
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(file), token_files.CachedEncoder(file)
+
+    def check(texts):
+        for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+    check(["a made, up text\nwith words."])
+    known = set(encoder.pieces)
+    check(["so up, made words, text."])
+    assert set(encoder.pieces) == known
+    # Made-up texts with odd spaces, apostrophes and marks, while pieces are forgotten all the time.
+    monkeypatch.setattr(token_files, "_CACHED_PIECES", 5)
+    monkeypatch.setattr(token_files, "_CHARACTERS_AT_ONCE", 40)
+    check(["", "a", "a ", " it's .'s ''s", "x  y", "x\n\ny z\n w", "é1é, Él×b", "q <|endoftext|>b c", "日本 a…b. c", "1a 2,3 b\n'll"])
