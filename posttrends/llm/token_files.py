@@ -10,7 +10,6 @@ any stretch inside one, is decoded without touching the rest.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -38,16 +37,26 @@ _CACHED_PIECES = 699_000
 _PIECES_A_CALL = 16
 _CHARACTERS_AT_ONCE = 8_000_000
 
-# Words of these letters, ASCII digits and marks, and single line feeds fall into pieces that a byte-level
-# tokenizer never joins. An apostrophe stays with the letters after it, as in "it's".
-_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
-_OTHER = re.compile(rf"[^ \n0-9{_LETTERS}{_MARKS}]|\n\n")
-_PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]*'[{_LETTERS}]+| ?[{_MARKS}]+|\n")
+# Kinds of UTF-8 bytes. Words of letters up to U+023F, ASCII digits and marks, and single line feeds fall into
+# pieces where the kind changes; a byte-level tokenizer never joins those. Other words stay whole.
+_OTHER, _SPACE, _LETTER, _DIGIT, _MARK, _LINE_FEED = range(6)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[33:127] = _MARK
+_KINDS[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), *range(0xC3, 0xC9)]] = _LETTER
+_KINDS[48:58] = _DIGIT
+_KINDS[[32, 10]] = _SPACE, _LINE_FEED
 
 BLOCK_SCHEMA = """shard int, block int, start_in_shard long, n_tokens long, doc_ids binary, doc_symbols binary,
 symbols binary, symbol_bytes int, base int, rules binary, rule_lengths binary"""
 
 
+def _stretches(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with these starts and sizes, one after the other."""
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    at += np.arange(len(at))
+    return ids[at]
+
+
 class CachedEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, remembering the pieces of their words.
 
@@ -63,68 +72,99 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.pieces: dict[str, bytes] = {}
+        # Takes pieces never met before, for which the library's own cache is only a cost.
+        self.uncached = Tokenizer.from_file(tokenizer_file)
+        self.uncached.model._resize_cache(0)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         # The vocabulary writes the space byte as this letter.
         self.opens_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        # Known pieces, and where the ids of each stand.
+        self.pieces = pa.array([], pa.large_string())
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _is_plain(self, text: str) -> bool:
-        return not _OTHER.search(text) and not any(token in text for token in self.added)
-
-    def _split(self, words: list[str]) -> list[str]:
-        """Pieces that make up the words, with a space before each word."""
-        joined = "".join([" " + word for word in words])
-        if self._is_plain(joined):
-            return _PIECE.findall(joined)
-        return [piece for word in words
-                for piece in (_PIECE.findall(" " + word) if self._is_plain(word) else [" " + word])]
-
-    def _word_starts(self, ids: bytes) -> np.ndarray:
-        """Where each word starts; words hold no space but the one before them, so an id that opens with one is their first."""
-        return np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])
-
-    def _learn(self, new: set[str]) -> None:
-        opening = [piece for piece in new if piece[0] == " "]
-        inner = list(new.difference(opening))
-        texts = ["".join(opening[i:i + _PIECES_A_CALL]) for i in range(0, len(opening), _PIECES_A_CALL)]
-        encoded = [array("I", e.ids).tobytes()
-                   for e in self.tokenizer.encode_batch_fast(texts + inner, add_special_tokens=False)]
-        ids = b"".join(encoded[:len(texts)])
-        cuts = (self._word_starts(ids) * 4).tolist()
-        self.pieces.update(zip(opening, map(ids.__getitem__, map(slice, cuts, [*cuts[1:], len(ids)])), strict=True))
-        self.pieces.update(zip(inner, encoded[len(texts):], strict=True))
-
-    def _encode_words(self, words: list[str]) -> bytes:
-        """The ids of all words, one after the other, with a space before each."""
-        pieces = self._split(words)
-        new = set(pieces).difference(self.pieces)
-        if len(self.pieces) + len(new) > _CACHED_PIECES:
+    def _split(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Pieces that make up the words, with a space before each word, and the first piece of each word."""
+        spaced = pc.binary_join_element_wise(pa.scalar("", words.type), words, pa.scalar(" ", words.type))
+        _, offsets, joined = spaced.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[:len(words) + 1]
+        data = np.frombuffer(joined, np.uint8)[:bounds[-1]]
+        kinds = _KINDS[data]
+        before, after = kinds[:-1], kinds[1:]
+        begins = np.ones(len(data), bool)
+        # An apostrophe stays with the letters after it, as in "it's".
+        begins[1:] = (before != after) & (before != _SPACE) & ~((data[:-1] == ord("'")) & (after == _LETTER))
+        strange = kinds == _OTHER
+        strange[1:] |= (before == _LINE_FEED) & (after == _LINE_FEED)
+        # The signs for times and divided by stand among the letters.
+        strange[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+        whole = np.logical_or.reduceat(strange, bounds[:-1])
+        for token in self.added:
+            whole |= pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        begins &= ~np.repeat(whole, np.diff(bounds))
+        begins[bounds[:-1]] = True
+        cuts = np.flatnonzero(begins)
+        pieces = pa.Array.from_buffers(words.type, len(cuts), [None, pa.py_buffer(np.append(cuts, len(data))), joined])
+        return pieces, np.searchsorted(cuts, bounds[:-1])
+
+    def _learn(self, new: pa.Array) -> None:
+        texts = new.to_numpy(zero_copy_only=False).tolist()
+        opens = np.array([text[0] == " " for text in texts], bool)
+        opening, inner = ([texts[i] for i in np.flatnonzero(chosen)] for chosen in (opens, ~opens))
+        together = ["".join(opening[i:i + _PIECES_A_CALL]) for i in range(0, len(opening), _PIECES_A_CALL)]
+        encoded = [array("I", e.ids) for e in self.uncached.encode_batch_fast(together + inner, add_special_tokens=False)]
+        ids = np.frombuffer(b"".join(encoded), np.uint32)
+        n_opening = sum(map(len, encoded[:len(together)]))
+        sizes = np.zeros(len(texts), np.int64)
+        # Pieces hold no space but the one before them, so an id that opens with one is their first.
+        sizes[opens] = np.diff(np.flatnonzero(self.opens_word[ids[:n_opening]]), append=n_opening)
+        sizes[~opens] = [len(e) for e in encoded[len(together):]]
+        starts = np.zeros(len(texts), np.int64)
+        order = np.concatenate([np.flatnonzero(opens), np.flatnonzero(~opens)])
+        starts[order] = np.cumsum(sizes[order]) - sizes[order] + len(self.ids)
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _keep(self, used: np.ndarray) -> None:
+        self.pieces = self.pieces.take(pa.array(used))
+        self.ids = _stretches(self.ids, self.starts[used], self.sizes[used])
+        self.sizes = self.sizes[used]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, with a space before each, and their number per word."""
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        pieces, firsts = self._split(words)
+        place = pc.fill_null(pc.index_in(pieces, self.pieces), -1).to_numpy().astype(np.int64)
+        missing = place < 0
+        new = pieces.filter(pa.array(missing)).dictionary_encode()
+        if len(self.pieces) + len(new.dictionary) > _CACHED_PIECES:
             # Frequent pieces are nearly all in use now too.
-            self.pieces = {piece: self.pieces[piece] for piece in set(pieces).difference(new)}
-        self._learn(new)
-        return b"".join(map(self.pieces.__getitem__, pieces))
+            used, place[~missing] = np.unique(place[~missing], return_inverse=True)
+            self._keep(used)
+        place[missing] = new.indices.to_numpy() + len(self.pieces)
+        if len(new):
+            self._learn(new.dictionary)
+        sizes = self.sizes[place]
+        return _stretches(self.ids, self.starts[place], sizes), np.add.reduceat(sizes, firsts)
 
     def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
         firsts, _, rests = zip(*(text.partition(" ") for text in texts), strict=True)
         split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
         found = split.values.dictionary_encode()
-        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        place, bounds = found.indices.to_numpy(), split.offsets.to_numpy()
-        whole = np.array([not word or word != word.strip() for word in words])
-        ids = self._encode_words([word for word, odd in zip(words, whole.tolist(), strict=True) if not odd])
-        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        starts[~whole] = self._word_starts(ids)
-        sizes[~whole] = np.diff(starts[~whole], append=len(ids) // 4)
+        words, place, bounds = found.dictionary, found.indices.to_numpy(), split.offsets.to_numpy()
+        length = pc.binary_length(words).to_numpy()
+        whole = (length == 0) | (pc.binary_length(pc.utf8_trim_whitespace(words)).to_numpy() != length)
+        sizes = np.zeros(len(words), np.int64)
+        ids, sizes[~whole] = self._encode_words(words.filter(pa.array(~whole)))
         n_ids = sizes[place]
-        ends = np.cumsum(n_ids)
-        at = np.repeat(starts[place] - ends + n_ids, n_ids)
-        at += np.arange(len(at))
-        encoded = np.frombuffer(ids, "<u4")[at].tobytes()
-        cuts = (np.concatenate([[0], ends])[bounds] * 4).tolist()
+        encoded = _stretches(ids, (np.cumsum(sizes) - sizes)[place], n_ids).tobytes()
+        cuts = (np.concatenate([[0], np.cumsum(n_ids)])[bounds] * 4).tolist()
         odd_texts = np.logical_or.reduceat(whole[place], bounds[:-1]).tolist()
         for text, first, odd, begin, end in zip(texts, firsts, odd_texts, cuts[:-1], cuts[1:], strict=True):
             yield self._encode(text) if odd or first != first.rstrip() else self._encode(first) + encoded[begin:end]
@@ -167,17 +207,15 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     base = int(ids.max(initial=0)) + 1
     narrow = base < 1 << 16
     room = (1 << 16) - base if narrow else (1 << 31) - base
-    symbols, last = ids.astype(np.uint32), np.zeros(len(ids), bool)
-    last[doc_ends - 1] = True
+    symbols, ends = ids.astype(np.uint32), np.array(doc_ends, np.int64)
     rules = np.zeros((0, 2), np.int64)
     lengths = np.ones(base, np.int64)
     for _ in range(ROUNDS):
-        inside = ~last[:-1]
         if narrow:
             keys = (symbols[:-1] << np.uint32(16)) | symbols[1:]
         else:
             keys = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(keys[inside])
+        ordered = np.sort(np.delete(keys, ends[:-1] - 1))
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
         counts = np.diff(starts, append=len(ordered))
         often = np.flatnonzero(counts >= MIN_PAIR_COUNT)
@@ -187,24 +225,28 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         pairs = np.sort(ordered[starts[often]])
         shift = pairs.dtype.type(16 if narrow else 32)
         left, right = (pairs >> shift).astype(np.int64), (pairs & ((pairs.dtype.type(1) << shift) - pairs.dtype.type(1))).astype(np.int64)
-        opens, closes = np.zeros(base + len(rules), bool), np.zeros(base + len(rules), bool)
-        opens[left], closes[right] = True, True
-        at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]] & inside)
-        rule = np.searchsorted(pairs, keys[at])
-        hit = pairs[np.minimum(rule, len(pairs) - 1)] == keys[at]
+        # A table of the pairs, with a row for each left symbol and a column for each right one.
+        row, column = np.zeros(base + len(rules), np.uint16), np.zeros(base + len(rules), np.uint16)
+        for numbers, symbol in ((row, np.unique(left)), (column, np.unique(right))):
+            numbers[symbol] = np.arange(1, len(symbol) + 1)
+        table = np.full((row.max() + 1, column.max() + 1), -1, np.int16)
+        table[row[left], column[right]] = np.arange(len(pairs))
+        rows, columns = row[symbols[:-1]], column[symbols[1:]]
+        rows[ends[:-1] - 1] = 0
+        at = np.flatnonzero((rows != 0) & (columns != 0))
+        rule = table[rows[at], columns[at]]
+        hit = rule >= 0
         at, rule = at[hit], rule[hit]
         place = np.arange(len(at))
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, place, 0))
         keep = (place - run_start) % 2 == 0
         at, rule = at[keep], rule[keep]
-        symbols[at] = base + len(rules) + rule
-        last[at] |= last[at + 1]
-        stays = np.ones(len(symbols), bool)
-        stays[at + 1] = False
-        symbols, last = symbols[stays], last[stays]
+        symbols[at] = base + len(rules) + rule.astype(np.int64)
+        symbols = np.delete(symbols, at + 1)
+        ends -= np.searchsorted(at, ends - 1)
         rules = np.concatenate([rules, np.stack([left, right], axis=1)])
         lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
-    return symbols, np.flatnonzero(last) + 1, Grammar(base, rules, lengths[base:])
+    return symbols, ends, Grammar(base, rules, lengths[base:])
 
 
 def _pack(block: int, start: int, doc_ids: list[int], encoded: list[bytes]) -> dict:

@@ -416,3 +416,22 @@ def test_new_words_are_put_together_from_known_pieces(monkeypatch):
     monkeypatch.setattr(token_files, "_CACHED_PIECES", 5)
     monkeypatch.setattr(token_files, "_CHARACTERS_AT_ONCE", 40)
     check(["", "a", "a ", " it's .'s ''s", "x  y", "x\n\ny z\n w", "é1é, Él×b", "q <|endoftext|>b c", "日本 a…b. c", "1a 2,3 b\n'll"])
+
+
+def test_known_pieces_take_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    encoder = token_files.CachedEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    pick = random.Random(6)
+    text = " ".join("".join(pick.choices("abcdefghij", k=8)) for _ in range(30_000))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(text)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.pieces) > 29_000
+    assert held < 100 * len(encoder.pieces)
